@@ -1,0 +1,235 @@
+"""Batch jobs over a folder of raw source tables.
+
+Each job takes the session and the folder holding the raw Parquet tables, and
+returns a DataFrame. Jobs that publish write below the shared working folder
+(see :func:`formwatch.session.work_dir`), replace each table atomically, log
+the rows written, and return the committed table read back.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from formwatch.operators.history import DEFAULT_SPLIT, HotSplit
+from formwatch.plans import tables as T
+from formwatch.schemas import PERFORMANCE, PLAYER_MATCH_STATS, RAW_SCHEMAS
+from formwatch.session import run_dir, work_dir
+from formwatch.sources import tables as store
+from formwatch.sources.csv import read_csv, write_csv
+from formwatch.sources.raw import read_all_raw, read_raw
+
+log = logging.getLogger(__name__)
+
+PUBLISHED_ORDER = ["players", "matches", "player_match_stats", "performance"]
+
+
+def published_root(spark: SparkSession) -> str:
+    return work_dir(spark, "published")
+
+
+def _publish(df: DataFrame, root: str, name: str, **kw) -> list[store.Written]:
+    written = store.publish(df, root, name, **kw)
+    for w in written:
+        log.info("published %s as %s: %d rows, %d bytes", w.table_name, w.format, w.rows, w.bytes)
+    return written
+
+
+def publish_players(spark: SparkSession, source_dir: str, root: str) -> list[store.Written]:
+    return _publish(T.players_table(read_raw(spark, source_dir, "player_raw")), root, "players")
+
+
+def publish_matches(spark: SparkSession, source_dir: str, root: str) -> list[store.Written]:
+    return _publish(T.matches_table(read_raw(spark, source_dir, "match_raw")), root, "matches")
+
+
+def publish_player_match_stats(spark: SparkSession, source_dir: str, root: str,
+                               split: HotSplit = DEFAULT_SPLIT) -> list[store.Written]:
+    stats = T.player_match_stats_table(read_raw(spark, source_dir, "match_raw"),
+                                       read_raw(spark, source_dir, "player_attributes_raw"), split)
+    return _publish(stats, root, "player_match_stats")
+
+
+def publish_performance(spark: SparkSession, source_dir: str, root: str,
+                        split: HotSplit = DEFAULT_SPLIT) -> list[store.Written]:
+    """Score the published player_match_stats and publish performance."""
+    stats = store.read_published(spark, root, "player_match_stats")
+    perf = T.performance_table(stats, read_raw(spark, source_dir, "player_raw"), split=split)
+    written = _publish(perf, root, "performance")
+    stats_rows = store.read_published(spark, root, "player_match_stats").count()
+    if written[0].rows != stats_rows:
+        raise RuntimeError(f"performance has {written[0].rows} rows but player_match_stats "
+                           f"has {stats_rows}")
+    return written
+
+
+def build_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the player dimension, publish it as Parquet and CSV, return it."""
+    root = published_root(spark)
+    publish_players(spark, source_dir, root)
+    return store.read_published(spark, root, "players")
+
+
+def build_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Narrow the match table, publish it as Parquet and CSV, return it."""
+    root = published_root(spark)
+    publish_matches(spark, source_dir, root)
+    return store.read_published(spark, root, "matches")
+
+
+def build_player_match_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per appearance with the skills in force that day; published."""
+    root = published_root(spark)
+    publish_player_match_stats(spark, source_dir, root)
+    return store.read_published(spark, root, "player_match_stats")
+
+
+def build_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scores, running form, decline labels, body data and age; published."""
+    root = published_root(spark)
+    publish_player_match_stats(spark, source_dir, root)
+    publish_performance(spark, source_dir, root)
+    return store.read_published(spark, root, "performance")
+
+
+def feature_frame(spark: SparkSession, source_dir: str,
+                  split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """The modelling frame computed straight from the raw tables (lazy)."""
+    return T.build_all(read_all_raw(spark, source_dir), split)["features"]
+
+
+def performance_frame(spark: SparkSession, source_dir: str,
+                      split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """The performance rows computed straight from the raw tables (lazy)."""
+    return T.build_all(read_all_raw(spark, source_dir), split)["performance"]
+
+
+def build_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Performance rows with career profile and match context."""
+    return feature_frame(spark, source_dir)
+
+
+def rebuild_all_tables(spark: SparkSession, source_dir: str, root: str | None = None,
+                       split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Publish players, matches, player_match_stats and performance in order.
+
+    Each table is replaced atomically, so rerunning after a stop part-way
+    leaves exactly one complete copy of each table. Returns (table_name, rows)
+    as counted while writing.
+    """
+    root = root or published_root(spark)
+    written = []
+    written += publish_players(spark, source_dir, root)
+    written += publish_matches(spark, source_dir, root)
+    written += publish_player_match_stats(spark, source_dir, root, split)
+    written += publish_performance(spark, source_dir, root, split)
+    rows = [(w.table_name, w.rows) for w in written if w.format == "parquet"]
+    return spark.createDataFrame(rows, store.COUNT_SCHEMA)
+
+
+def export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and bytes written per published table and format, after a full rebuild."""
+    root = run_dir(spark, "export_audit")
+    written = []
+    written += publish_players(spark, source_dir, root)
+    written += publish_matches(spark, source_dir, root)
+    written += publish_player_match_stats(spark, source_dir, root)
+    written += publish_performance(spark, source_dir, root)
+    return store.audit_frame(spark, written)
+
+
+def load_published_tables(spark: SparkSession, locations: dict[str, str]) -> DataFrame:
+    """Register each Parquet location under its name and count its rows.
+
+    A missing or unreadable location fails the job before anything else is
+    registered under that name.
+    """
+    for name, path in locations.items():
+        store.register(spark, name, path)
+    return store.row_counts(spark, list(locations))
+
+
+def load_published_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the published tables, then load them back from their locations."""
+    root = published_root(spark)
+    rebuild_all_tables(spark, source_dir, root)
+    locations = {n: store.current_path(spark, root, n) for n in PUBLISHED_ORDER}
+    return load_published_tables(spark, locations)
+
+
+def parquet_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish players as Parquet, register that location as ``players``, read it."""
+    root = published_root(spark)
+    publish_players(spark, source_dir, root)
+    store.register(spark, "players", store.current_path(spark, root, "players"))
+    return spark.table("players")
+
+
+def preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` players in player id order (a top-n, not a full sort)."""
+    return T.players_table(read_raw(spark, source_dir, "player_raw")).orderBy("player_id").limit(n)
+
+
+def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write performance as CSV with a header, overwriting, and read it back typed."""
+    path = run_dir(spark, "csv_export")
+    perf = performance_frame(spark, source_dir)
+    write_csv(perf, path)
+    back = read_csv(spark, path, PERFORMANCE)
+    return back.select("performance_id", "player_id", "match_id", "match_date",
+                       "performance_score", "decline_flag", "rolling_avg_3", "games_played", "age")
+
+
+def parquet_export(spark: SparkSession, source_dir: str, by_year: bool = True) -> DataFrame:
+    """Write player_match_stats as Parquet, split into folders by match year, and read back.
+
+    Splitting by year lets readers that filter on the year skip whole folders;
+    the helper column is dropped again on read.
+    """
+    path = run_dir(spark, "parquet_export")
+    stats = T.player_match_stats_table(read_raw(spark, source_dir, "match_raw"),
+                                       read_raw(spark, source_dir, "player_attributes_raw"))
+    writer = stats.withColumn("match_year", F.year("match_date")).write.mode("overwrite")
+    if by_year:
+        writer = writer.partitionBy("match_year")
+    writer.parquet(path)
+    schema = StructType(PLAYER_MATCH_STATS.fields + [StructField("match_year", IntegerType())])
+    back = spark.read.schema(schema).parquet(path)
+    return back.select("id", "match_id", "player_id", "match_date", "position", "rating")
+
+
+def csv_stage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage player_raw as CSV with a header in a fresh folder and read it back typed."""
+    path = run_dir(spark, "csv_stage")
+    write_csv(read_raw(spark, source_dir, "player_raw"), path)
+    return read_csv(spark, path, RAW_SCHEMAS["player_raw"])
+
+
+def stage_tables(sources: dict[str, DataFrame], staging_dir: str) -> DataFrame:
+    """Stage each source table whole as a raw CSV folder with a header.
+
+    Nothing is cleaned: repeated rows and every column are kept. Rows are
+    counted while writing; a failed read or write raises.
+    """
+    counts = []
+    spark = None
+    for name, df in sources.items():
+        spark = df.sparkSession
+        obs = Observation(f"stage_{name}")
+        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{staging_dir}/{name}")
+        counts.append((name, int(obs.get["rows"])))
+        log.info("staged %s: %d rows", name, counts[-1][1])
+    return spark.createDataFrame(counts, store.COUNT_SCHEMA)
+
+
+def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the five source tables whole and stage each as raw CSV.
+
+    Here the Parquet tables of ``source_dir`` play the source database; use
+    :func:`formwatch.sources.jdbc.read_partitioned` to read a real one.
+    """
+    staging = run_dir(spark, "extract")
+    return stage_tables(read_all_raw(spark, source_dir), staging)
