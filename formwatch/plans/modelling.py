@@ -19,6 +19,7 @@ from formwatch.operators import models as M
 from formwatch.operators.sampling import stratified_folds, stratified_split
 from formwatch.operators.stats import column_means, grouped_describe, label_correlation
 from formwatch.plans.pipeline import feature_frame
+from formwatch.plans.tables import FEATURES_SQL
 from formwatch.schemas import FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY
 from formwatch.session import checkpoint_dir, run_dir
 
@@ -212,3 +213,55 @@ def decline_model_report(spark: SparkSession, source_dir: str,
     log.info("decline model report written to %s; best model %s", report_dir, best)
     return ranked.orderBy("ordinal").select("model", "test_auc", "test_accuracy", "cv_auc_mean",
                                             "cv_auc_spread", "is_best")
+
+
+# Reference SQL (DuckDB) over the raw tables, built on the modelling frame's SQL.
+
+MEAN_IMPUTE_SQL = f"""
+SELECT player_id, match_id,
+       {", ".join(f"COALESCE(CAST({c} AS DOUBLE), avg({c}) OVER ()) AS {c}" for c in FEATURE_COLUMNS)}
+FROM ({FEATURES_SQL})
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT player_id, match_id,
+       [{", ".join(f"COALESCE(CAST({c} AS DOUBLE), avg({c}) OVER ())" for c in FEATURE_COLUMNS)}]
+         AS features,
+       CAST(decline_flag AS DOUBLE) AS label
+FROM ({FEATURES_SQL})
+"""
+
+STANDARDIZE_SQL = f"""
+SELECT player_id, match_id,
+       {", ".join(f"CASE WHEN stddev_pop({c}) OVER () > 0 THEN ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () ELSE 0.0 END AS {c}" for c in FEATURE_COLUMNS)}
+FROM ({MEAN_IMPUTE_SQL})
+"""
+
+COLUMN_MEANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, avg(CAST({c} AS DOUBLE)) AS mean, count({c}) AS non_null "
+    f"FROM ({FEATURES_SQL})" for c in FEATURE_COLUMNS)
+
+CLASS_WEIGHTS_SQL = f"""
+SELECT decline_flag, count(*) AS rows,
+       (SELECT count(*) FROM ({FEATURES_SQL}))
+         / ((SELECT count(DISTINCT decline_flag) FROM ({FEATURES_SQL})) * count(*)) AS weight
+FROM ({FEATURES_SQL}) GROUP BY decline_flag
+"""
+
+LABEL_CORRELATION_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS feature,
+       CASE WHEN stddev_pop({c}) * stddev_pop(decline_flag) > 0
+            THEN covar_pop({c}, decline_flag) / (stddev_pop({c}) * stddev_pop(decline_flag))
+       END AS correlation
+FROM (SELECT {c}, decline_flag FROM ({FEATURES_SQL})
+      WHERE {c} IS NOT NULL AND decline_flag IS NOT NULL)"""
+    for c in ["performance_score", "rolling_avg_3"])
+
+GROUPED_DESCRIBE_SQL = f"""
+SELECT decline_flag, count(performance_score) AS count, avg(performance_score) AS mean,
+       stddev_samp(performance_score) AS std, min(performance_score) AS min,
+       quantile_cont(performance_score, 0.25) AS q25,
+       quantile_cont(performance_score, 0.5) AS median,
+       quantile_cont(performance_score, 0.75) AS q75, max(performance_score) AS max
+FROM ({FEATURES_SQL}) GROUP BY decline_flag
+"""

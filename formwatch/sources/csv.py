@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_MARKER = "\\N"
 
@@ -62,7 +62,7 @@ def whole_number(text: Column, name: str) -> Column:
     Empty or missing text is NULL. Anything else that is not a whole number
     fails the job with a message naming the column.
     """
-    parsed = F.try_cast(text, "double")
+    parsed = text.try_cast("double")
     bad = text.isNotNull() & (parsed.isNull() | (parsed != F.floor(parsed)))
     return F.when(bad, F.raise_error(F.concat(
         F.lit(f"column {name} holds a value that is not a whole number: "), text))
@@ -70,25 +70,26 @@ def whole_number(text: Column, name: str) -> Column:
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
-                       float_ids: list[str] | None = None) -> DataFrame:
+                       float_ids: list[str] | None = None,
+                       null_value: str = NULL_MARKER) -> DataFrame:
     """Read a raw CSV export by header name with declared types.
 
     Columns listed in ``float_ids`` may be spelled as floats by the exporting
     tool; they are read as text and converted with :func:`whole_number`. The
-    header decides the column order, so any order is accepted.
+    header decides the column order, so any order is accepted. ``null_value``
+    is the text that stands for NULL (empty for most foreign exports).
     """
     float_ids = set(float_ids or [])
-    header = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path).columns
+    options = {**READ_OPTIONS, "nullValue": null_value}
+    header = spark.read.options(**options).option("inferSchema", "false").csv(path).columns
     wanted = {f.name: f for f in schema.fields}
     missing = [n for n in wanted if n not in header]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
     text_schema = StructType([
-        wanted[n] if n in wanted and n not in float_ids else
-        StructType.fromJson({"type": "struct", "fields": [
-            {"name": n, "type": "string", "nullable": True, "metadata": {}}]}).fields[0]
+        wanted[n] if n in wanted and n not in float_ids else StructField(n, StringType(), True)
         for n in header])
-    raw = spark.read.options(**READ_OPTIONS).schema(text_schema).csv(path)
+    raw = spark.read.options(**options).schema(text_schema).csv(path)
     return raw.select([
         (whole_number(F.col(f.name), f.name) if f.name in float_ids else F.col(f.name))
         .cast(f.dataType).alias(f.name) for f in schema.fields])

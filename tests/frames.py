@@ -22,7 +22,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x.item() if isinstance(x, np.generic) else x) for x in v)
     if v is pd.NaT or (not isinstance(v, str) and pd.isna(v)):
         return None
     if isinstance(v, float):
@@ -56,14 +56,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float =
     b.sort(key=sort_key)
     for ra, rb in zip(a, b):
         for col, x, y in zip(actual.columns, ra, rb):
-            if isinstance(x, float) or isinstance(y, float):
-                fx = None if x is None else float(x)
-                fy = None if y is None else float(y)
-                assert (fx is None) == (fy is None), (col, ra, rb)
-                if fx is not None:
-                    assert math.isclose(fx, fy, rel_tol=rtol, abs_tol=atol), (col, ra, rb)
-            else:
-                assert x == y, (col, ra, rb)
+            assert _close(x, y, rtol, atol), (col, ra, rb)
+
+
+def _close(x, y, rtol: float, atol: float) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rtol, atol) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(float(x), float(y), rel_tol=rtol, abs_tol=atol)
+    return x == y
 
 
 def check_against_sql(df, con, sql: str, **tol) -> int:
