@@ -21,7 +21,9 @@ from formwatch.operators.asof import asof_join
 from formwatch.operators.history import (DEFAULT_SPLIT, HotSplit, decline_flag, history_context,
                                          mean_of)
 from formwatch.operators.reshape import appearances
-from formwatch.schemas import STAT_SKILLS
+from formwatch.schemas import AWAY_SLOTS, HOME_SLOTS, STAT_SKILLS
+
+SLOT_COLUMNS = HOME_SLOTS + AWAY_SLOTS
 
 # Snapshot column feeding each player_match_stats skill.
 SNAPSHOT_SKILLS = {
