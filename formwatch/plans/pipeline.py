@@ -130,6 +130,26 @@ def rebuild_all_tables(spark: SparkSession, source_dir: str, root: str | None =
     return spark.createDataFrame(rows, store.COUNT_SCHEMA)
 
 
+def register_raw_tables(spark: SparkSession, source_dir: str,
+                        database: str = "raw_sources") -> list[str]:
+    """Register the raw tables as external catalog tables in their own database.
+
+    The database lives below the shared working folder; tables point at the
+    source files, nothing is copied. Re-registering replaces the location.
+    """
+    location = work_dir(spark, "catalog", f"{database}.db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    for name in RAW_SCHEMAS:
+        store.register(spark, f"{database}.{name}", f"{source_dir.rstrip('/')}/{name}.parquet")
+    return [f"{database}.{name}" for name in RAW_SCHEMAS]
+
+
+def table_inventory(spark: SparkSession, source_dir: str, database: str = "raw_sources") -> DataFrame:
+    """Register the five raw tables, then list the database's tables with row counts."""
+    register_raw_tables(spark, source_dir, database)
+    return store.inventory(spark, database)
+
+
 def export_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and bytes written per published table and format, after a full rebuild."""
     root = run_dir(spark, "export_audit")
@@ -233,3 +253,12 @@ def extract_source_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     staging = run_dir(spark, "extract")
     return stage_tables(read_all_raw(spark, source_dir), staging)
+
+
+TABLE_INVENTORY_SQL = """
+SELECT 'player_raw' AS table_name, count(*) AS rows FROM player_raw
+UNION ALL SELECT 'match_raw', count(*) FROM match_raw
+UNION ALL SELECT 'player_attributes_raw', count(*) FROM player_attributes_raw
+UNION ALL SELECT 'team_raw', count(*) FROM team_raw
+UNION ALL SELECT 'league_raw', count(*) FROM league_raw
+"""

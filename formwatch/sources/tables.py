@@ -130,7 +130,7 @@ def register(spark: SparkSession, name: str, path: str, fmt: str = "parquet") ->
     """
     df = spark.read.format(fmt).load(path)
     df.schema  # resolves the location now, so a bad path fails here
-    quoted = f"`{name}`"
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
     if spark.catalog.tableExists(name):
         existing = spark.table(name).schema
         if existing == df.schema:
@@ -154,7 +154,7 @@ def row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     """(table_name, rows) for the named catalog tables, in one job."""
     if not names:
         return spark.createDataFrame([], COUNT_SCHEMA)
-    parts = [spark.table(f"`{n}`").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [spark.table(".".join(f"`{p}`" for p in n.split("."))).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(n).alias("table_name"), F.col("rows").cast("long"))
              for n in names]
     return reduce(DataFrame.unionByName, parts)
@@ -164,4 +164,6 @@ def inventory(spark: SparkSession, database: str | None = None) -> DataFrame:
     """Every permanent table of the catalog database with its row count."""
     tables = [t.name for t in spark.catalog.listTables(database)
               if not t.isTemporary and (t.tableType or "").upper() != "VIEW"]
-    return row_counts(spark, sorted(tables))
+    prefix = f"{database}." if database else ""
+    counts = row_counts(spark, [prefix + t for t in sorted(tables)])
+    return counts.withColumn("table_name", F.regexp_replace("table_name", "^" + prefix.replace(".", "[.]"), ""))
