@@ -2,9 +2,9 @@
 
 All jobs start from the modelling frame of :mod:`formwatch.plans.tables`,
 keyed by (player_id, match_id) with the 18 features and the decline label.
-The frame is checkpointed once per job into the shared checkpoint folder, so
-model training iterates over stored rows rather than recomputing the as-of
-join and history windows, and a lost executor does not replay that lineage.
+The frame is stored once per job in the shared working folder, so model
+training iterates over stored rows rather than recomputing the as-of join and
+history windows, and a lost executor does not replay that lineage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from formwatch.operators.stats import column_means, grouped_describe, label_corr
 from formwatch.plans.pipeline import feature_frame
 from formwatch.plans.tables import FEATURES_SQL
 from formwatch.schemas import FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY
-from formwatch.session import checkpoint_dir, run_dir
+from formwatch.session import run_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -31,15 +31,14 @@ SEED = 42
 
 
 def stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The modelling frame, checkpointed (lineage cut) in the shared folder."""
-    checkpoint_dir(spark)
-    return feature_frame(spark, source_dir).checkpoint(eager=True)
+    """The modelling frame, stored in the shared folder (lineage cut)."""
+    return stored(feature_frame(spark, source_dir), "features")
 
 
 def split_features(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
     """The modelling frame with ``is_test`` from the exact stratified split, stored."""
     feats = stored_features(spark, source_dir)
-    return stratified_split(feats, LABEL_COLUMN, ROW_KEY, TEST_FRACTION, seed).checkpoint(eager=True)
+    return stored(stratified_split(feats, LABEL_COLUMN, ROW_KEY, TEST_FRACTION, seed), "split")
 
 
 def mean_impute(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,7 +156,7 @@ def cross_validate(spark: SparkSession, source_dir: str,
     """AUC of each model on each of three stratified folds of the training rows."""
     split = split_features(spark, source_dir, settings.seed)
     train = split.where(~F.col("is_test"))
-    folds = training_folds(split, settings.seed).checkpoint(eager=True)
+    folds = stored(training_folds(split, settings.seed), "folds")
     return M.cross_validate(train, folds, FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY, k=FOLDS,
                             s=settings)
 
@@ -190,12 +189,12 @@ def decline_model_report(spark: SparkSession, source_dir: str,
     for ordinal, name in enumerate(M.MODEL_ORDER):
         model = M.fit(name, train, FEATURE_COLUMNS, LABEL_COLUMN, settings)
         fitted[name] = model
-        scored = M.score(model, test, FEATURE_COLUMNS, [*ROW_KEY, LABEL_COLUMN],
-                         settings.threshold).checkpoint(eager=True)
+        scored = stored(M.score(model, test, FEATURE_COLUMNS, [*ROW_KEY, LABEL_COLUMN],
+                                settings.threshold), f"scored_{name}")
         tested.append(M.evaluate(name, scored, LABEL_COLUMN).withColumn("ordinal", F.lit(ordinal)))
         curves.append(metrics.roc_curve(scored, LABEL_COLUMN, "probability")
                       .select(F.lit(name).alias("model"), "*"))
-    folds = training_folds(split, settings.seed).checkpoint(eager=True)
+    folds = stored(training_folds(split, settings.seed), "folds")
     cv = M.cross_validate(train, folds, FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY, k=FOLDS, s=settings)
     summary = metrics.fold_summary(cv, ["model"])
     results = (M.union_all(tested).join(summary, "model", "left")
@@ -203,7 +202,7 @@ def decline_model_report(spark: SparkSession, source_dir: str,
                        F.col("accuracy").alias("test_accuracy"),
                        F.col("mean_auc").alias("cv_auc_mean"),
                        F.col("spread").alias("cv_auc_spread"), "ordinal"))
-    ranked = metrics.pick_best(results, metric="test_auc").checkpoint(eager=True)
+    ranked = stored(metrics.pick_best(results, metric="test_auc"), "model_report")
     best = ranked.where("is_best").first()["model"]
     explain = (M.coefficients(fitted[best], FEATURE_COLUMNS, spark) if best == "logistic_regression"
                else M.importances(fitted[best], FEATURE_COLUMNS, spark))

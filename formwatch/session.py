@@ -69,3 +69,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def stored(df, name: str):
+    """Write ``df`` as Parquet in a fresh shared folder and read it back.
+
+    This cuts the lineage: later stages (and retries after a lost executor)
+    start from the stored rows instead of recomputing joins and windows.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
