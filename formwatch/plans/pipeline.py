@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -231,16 +231,17 @@ def csv_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 def stage_tables(sources: dict[str, DataFrame], staging_dir: str) -> DataFrame:
     """Stage each source table whole as a raw CSV folder with a header.
 
-    Nothing is cleaned: repeated rows and every column are kept. Rows are
-    counted while writing; a failed read or write raises.
+    Nothing is cleaned: repeated rows and every column are kept. Each staged
+    folder is counted back after writing, so the reported rows are the rows
+    that reached the staging area; a failed read or write raises.
     """
     counts = []
     spark = None
     for name, df in sources.items():
         spark = df.sparkSession
-        obs = Observation(f"stage_{name}")
-        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{staging_dir}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        path = f"{staging_dir}/{name}"
+        write_csv(df, path)
+        counts.append((name, read_csv(spark, path, df.schema).count()))
         log.info("staged %s: %d rows", name, counts[-1][1])
     return spark.createDataFrame(counts, store.COUNT_SCHEMA)
 

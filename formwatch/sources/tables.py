@@ -15,7 +15,7 @@ import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -59,22 +59,28 @@ def current_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
 
 
 def write_version(df: DataFrame, root: str, name: str, fmt: str,
-                  partition_by: list[str] | None = None) -> Written:
-    """Write ``df`` into a new, not yet committed version folder."""
+                  partition_by: list[str] | None = None, rows: int | None = None) -> Written:
+    """Write ``df`` into a new, not yet committed version folder.
+
+    Parquet rows are counted from the written files' footers, which needs no
+    data scan. For CSV, pass ``rows``: the count of the stored source the CSV
+    was written from (the write either stores every row or fails).
+    """
     spark = df.sparkSession
     path = f"{format_dir(root, name, fmt)}/{new_version()}"
-    obs = Observation(f"{name}_{fmt}_{uuid.uuid4().hex[:6]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if fmt == "parquet":
-        writer = observed.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        rows = spark.read.parquet(path).count()
     elif fmt == "csv":
-        write_csv(observed, path, mode="errorifexists")
+        write_csv(df, path, mode="errorifexists")
+        if rows is None:
+            raise ValueError("the row count of a CSV export comes from its stored source")
     else:
         raise ValueError(f"unknown format {fmt}")
-    return Written(name, fmt, int(obs.get["rows"]), fs.data_bytes(spark, path), path)
+    return Written(name, fmt, int(rows), fs.data_bytes(spark, path), path)
 
 
 def commit(spark: SparkSession, written: Written) -> None:
@@ -88,19 +94,20 @@ def publish(df: DataFrame, root: str, name: str, formats: tuple[str, ...] = ("pa
     """Replace table ``name`` under ``root`` in every format, atomically per format.
 
     The DataFrame is computed once: Parquet is written first and committed,
-    and CSV is derived from the committed Parquet rather than recomputed.
+    and every other format is derived from the committed Parquet rather than
+    recomputed.
     """
     spark = df.sparkSession
-    out = []
-    first = write_version(df, root, name, formats[0], partition_by)
+    if formats[0] != "parquet":
+        raise ValueError("Parquet is written first; other formats derive from it")
+    first = write_version(df, root, name, "parquet", partition_by)
     commit(spark, first)
-    out.append(first)
-    if len(formats) > 1:
-        source = spark.read.parquet(first.path) if formats[0] == "parquet" else df
-        for fmt in formats[1:]:
-            w = write_version(source, root, name, fmt, partition_by if fmt == "parquet" else None)
-            commit(spark, w)
-            out.append(w)
+    out = [first]
+    source = spark.read.parquet(first.path)
+    for fmt in formats[1:]:
+        w = write_version(source, root, name, fmt, rows=first.rows)
+        commit(spark, w)
+        out.append(w)
     return out
 
 
