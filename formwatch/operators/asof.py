@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formwatch.operators.history import BUCKET, DEFAULT_SPLIT, HotSplit, _HOT, assign_buckets
+from formwatch.operators.history import (BUCKET, DEFAULT_SPLIT, HotEntities, HotSplit, _HOT,
+                                         assign_buckets)
 
 _KEY = "_k"
 _TIME = "_t"
@@ -29,7 +30,8 @@ _SNAP = "_snap"
 
 def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_time: str,
               snap_key: str, snap_time: str, snap_tie: str, payload: list[str],
-              split: HotSplit = DEFAULT_SPLIT, prefix: str = "") -> DataFrame:
+              split: HotSplit = DEFAULT_SPLIT, prefix: str = "",
+              hot: HotEntities | None = None) -> DataFrame:
     """Every event row with ``payload`` columns of its as-of snapshot.
 
     Backward and inclusive: the snapshot with the latest ``snap_time`` on or
@@ -39,6 +41,7 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
     from the chosen snapshot as a whole, so a NULL in it stays NULL rather than
     falling back to an older snapshot's value. Snapshot and event times must
     have the same type. Payload columns are returned as ``prefix + name``.
+    ``hot`` passes hot keys found once upstream.
     """
     ev_cols = events.columns
     snap_struct = F.struct(*[F.col(c).alias(c) for c in payload])
@@ -52,7 +55,7 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
                   F.lit(0).alias(_KIND), F.col(snap_tie).cast("long").alias(_TIE),
                   F.lit(None).cast(events.select(F.struct(*[F.col(c) for c in ev_cols])).schema[0].dataType).alias(_EVENT),
                   snap_struct.alias(_SNAP)))
-    both, has_hot = assign_buckets(ev.unionByName(sn), _KEY, _TIME, split)
+    both, has_hot = assign_buckets(ev.unionByName(sn), _KEY, _TIME, split, hot)
     parts = [_KEY, BUCKET]
     order = [F.col(_TIME).asc_nulls_first(), F.col(_KIND), F.col(_TIE)]
     running = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -96,7 +99,7 @@ def _latest_before(buckets: DataFrame, per_bucket: DataFrame) -> DataFrame:
 
 def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_time: str,
                   snap_key: str, snap_time: str, snap_tie: str, snap_id: str,
-                  split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+                  split: HotSplit = DEFAULT_SPLIT, hot: HotEntities | None = None) -> DataFrame:
     """Every event paired with every snapshot of its key dated on or before it.
 
     The qualifying snapshots of an event are exactly the first ``s`` of its key
@@ -112,10 +115,11 @@ def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, ev
     numbered = history_context(
         snapshots.where(F.col(snap_key).isNotNull() & F.col(snap_time).isNotNull())
         .select(snap_key, snap_time, snap_tie, snap_id),
-        snap_key, [snap_time, snap_tie], snap_id, split=split, prefix="_p_")
+        snap_key, [snap_time, snap_tie], snap_id, split=split, prefix="_p_", hot=hot)
     positioned = asof_join(events, numbered.withColumnRenamed("_p_seq", "_pos"),
                            event_key=event_key, event_time=event_time, snap_key=snap_key,
-                           snap_time=snap_time, snap_tie=snap_tie, payload=["_pos"], split=split)
+                           snap_time=snap_time, snap_tie=snap_tie, payload=["_pos"], split=split,
+                           hot=hot)
     exploded = positioned.withColumn(
         "_pos", F.explode_outer(F.when(F.col("_pos").isNotNull(),
                                        F.sequence(F.lit(1).cast("long"), F.col("_pos")))))

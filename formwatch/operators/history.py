@@ -43,27 +43,62 @@ class HotSplit:
 DEFAULT_SPLIT = HotSplit()
 
 
+@dataclass(frozen=True)
+class HotEntities:
+    """Entities to split, with the bucket width in days of each.
+
+    ``table`` has columns ``entity`` (renamed to the caller's key on use) and
+    ``_width``; ``count`` is its number of rows, known when it was found.
+    """
+
+    table: DataFrame | None
+    count: int
+
+    @property
+    def empty(self) -> bool:
+        return self.table is None or self.count == 0
+
+
+def find_hot(activity: DataFrame, entity: str, time_col: str,
+             split: HotSplit = DEFAULT_SPLIT) -> HotEntities:
+    """Entities of ``activity`` with more than ``split.hot_rows`` rows, and their widths.
+
+    ``activity`` may be any cheap frame whose rows per entity bound the rows of
+    the frames to be split (for example raw line-up slots instead of the
+    appearances derived from them): counts only choose bucket widths, so an
+    upper bound is enough. Widths aim at ``bucket_rows`` rows per bucket. One
+    small job counts the result; there are at most (rows / hot_rows) entries.
+    """
+    day = epoch_day(time_col)
+    stats = activity.groupBy(F.col(entity).alias("entity")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(day).alias("_d0"), F.max(day).alias("_d1"))
+    hot = (stats.where((F.col("_n") > F.lit(split.hot_rows)) & F.col("entity").isNotNull())
+           .select("entity", F.greatest(
+               F.lit(1).cast("long"),
+               F.ceil((F.col("_d1") - F.col("_d0") + F.lit(1)) * F.lit(split.bucket_rows)
+                      / F.col("_n")).cast("long")).alias("_width")))
+    n_hot = hot.count()
+    return HotEntities(hot if n_hot else None, n_hot)
+
+
 def assign_buckets(df: DataFrame, entity: str, time_col: str,
-                   split: HotSplit = DEFAULT_SPLIT) -> tuple[DataFrame, bool]:
+                   split: HotSplit = DEFAULT_SPLIT,
+                   hot: HotEntities | None = None) -> tuple[DataFrame, bool]:
     """Add the ``_bucket`` column; return the frame and whether any entity is hot.
 
     Buckets are ``floor(epoch_day / width)`` with a per-entity width chosen so a
     bucket holds about ``bucket_rows`` rows; they grow with time, so ordering by
     (bucket, time) equals ordering by time. Ordinary entities get bucket 0.
-    Rows with a NULL time sort first and land in the first bucket.
+    Rows with a NULL time sort first and land in the first bucket. Without a
+    precomputed ``hot``, hot entities are found from ``df`` itself.
     """
     day = epoch_day(time_col)
-    stats = df.groupBy(entity).agg(F.count(F.lit(1)).alias("_n"), F.min(day).alias("_d0"),
-                                   F.max(day).alias("_d1"))
-    hot = (stats.where((F.col("_n") > F.lit(split.hot_rows)) & F.col(entity).isNotNull())
-           .select(entity, F.greatest(
-               F.lit(1).cast("long"),
-               F.ceil((F.col("_d1") - F.col("_d0") + F.lit(1)) * F.lit(split.bucket_rows)
-                      / F.col("_n")).cast("long")).alias("_width")))
-    n_hot = hot.count()
-    if n_hot == 0:
+    if hot is None:
+        hot = find_hot(df, entity, time_col, split)
+    if hot.empty:
         return df.withColumns({BUCKET: F.lit(0).cast("long"), _HOT: F.lit(False)}), False
-    side = F.broadcast(hot) if n_hot <= split.max_hot_entities else hot
+    table = hot.table.withColumnRenamed("entity", entity)
+    side = F.broadcast(table) if hot.count <= split.max_hot_entities else table
     bucketed = (df.join(side, on=entity, how="left")
                 .withColumn(BUCKET, F.coalesce(F.floor(day / F.col("_width")).cast("long"),
                                                F.lit(0).cast("long")))
@@ -81,7 +116,7 @@ def _element(arr: Column, index: Column) -> Column:
 def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
                     lags: int = 0, leads: int = 0, past_moments: bool = False,
                     distinct_on: str | None = None, split: HotSplit = DEFAULT_SPLIT,
-                    prefix: str = "h_") -> DataFrame:
+                    prefix: str = "h_", hot: HotEntities | None = None) -> DataFrame:
     """Add context from each entity's history, ordered by ``order`` (time first).
 
     Adds ``{prefix}seq`` (1-based position), ``{prefix}lag_k`` for k <= ``lags``
@@ -91,8 +126,9 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
     values of all strictly earlier rows. ``distinct_on`` names a column whose
     repeated values are copies of one row; they are removed after the shuffle
     that the window needs anyway. Rows with a NULL entity form one history.
+    ``hot`` passes hot entities found once upstream (see :func:`find_hot`).
     """
-    bucketed, has_hot = assign_buckets(df, entity, order[0], split)
+    bucketed, has_hot = assign_buckets(df, entity, order[0], split, hot)
     parts = [entity, BUCKET]
     if distinct_on:
         bucketed = bucketed.repartition(*parts).dropDuplicates([*parts, distinct_on])
@@ -209,9 +245,10 @@ def mean_of(values: list[Column]) -> Column:
 
 
 def trailing_mean(df: DataFrame, entity: str, order: list[str], value: str, out: str,
-                  n: int = 3, split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+                  n: int = 3, split: HotSplit = DEFAULT_SPLIT,
+                  hot: HotEntities | None = None) -> DataFrame:
     """Mean of the non-NULL values among the ``n`` rows before each row."""
-    ctx = history_context(df, entity, order, value, lags=n, split=split, prefix="_t_")
+    ctx = history_context(df, entity, order, value, lags=n, split=split, prefix="_t_", hot=hot)
     lagged = [F.col(f"_t_lag_{k}") for k in range(n, 0, -1)]
     return ctx.withColumn(out, mean_of(lagged)).drop(*[c for c in ctx.columns if c.startswith("_t_")])
 

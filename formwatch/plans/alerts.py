@@ -29,18 +29,20 @@ def decline_alerts(match_raw: DataFrame, attributes_raw: DataFrame,
     snapshot known the day before), expected_change and alert. Players without
     a previous appearance are not alerted.
     """
+    hot = T.hot_players(match_raw, attributes_raw, split)
     apps = appearances(match_raw)
     snaps = T.snapshot_days(attributes_raw, list(T.SNAPSHOT_SKILLS.values()))
-    stats = T.player_match_stats_table(match_raw, attributes_raw, split)
+    stats = T.player_match_stats_table(match_raw, attributes_raw, split, hot)
     scored = stats.withColumn("performance_score", weighted_score())
     history = history_context(scored.select("player_id", "match_id", "match_date",
                                             "performance_score"),
                               "player_id", T.HISTORY_ORDER, "performance_score", lags=1,
-                              split=split)
+                              split=split, hot=hot)
     eve = apps.withColumn("eve", F.date_sub("match_date", 1))
     known = asof_join(eve, snaps, event_key="player_id", event_time="eve",
                       snap_key="player_api_id", snap_time="snap_day", snap_tie="id",
-                      payload=list(T.SNAPSHOT_SKILLS.values()), split=split, prefix="k_")
+                      payload=list(T.SNAPSHOT_SKILLS.values()), split=split, prefix="k_",
+                      hot=hot)
     expected = with_defaults(known.select(
         "match_id", "player_id", "match_date", "position",
         *[F.col("k_" + src).alias(name) for name, src in T.SNAPSHOT_SKILLS.items()]),

@@ -85,9 +85,11 @@ def form_summary(perf: DataFrame) -> DataFrame:
 def next_decline_label(spark: SparkSession, source_dir: str,
                        split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
     """Whether each appearance's next appearance scores strictly lower (no leakage)."""
-    perf = T.build_all(read_all_raw(spark, source_dir), split)["performance"]
-    ctx = history_context(perf.select("player_id", "match_id", "match_date", "performance_score"),
-                          "player_id", HISTORY_ORDER, "performance_score", leads=1, split=split)
+    built = T.build_all(read_all_raw(spark, source_dir), split)
+    ctx = history_context(built["performance"].select("player_id", "match_id", "match_date",
+                                                      "performance_score"),
+                          "player_id", HISTORY_ORDER, "performance_score", leads=1, split=split,
+                          hot=built["hot"])
     nxt = F.col("h_lead_1")
     return ctx.select("player_id", "match_id",
                       decline_flag(nxt, F.col("performance_score")).alias("next_decline"),
@@ -97,10 +99,11 @@ def next_decline_label(spark: SparkSession, source_dir: str,
 def past_only_profile(spark: SparkSession, source_dir: str,
                       split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
     """Career count, mean and sample deviation over strictly earlier appearances."""
-    perf = T.build_all(read_all_raw(spark, source_dir), split)["performance"]
-    ctx = history_context(perf.select("player_id", "match_id", "match_date", "performance_score"),
+    built = T.build_all(read_all_raw(spark, source_dir), split)
+    ctx = history_context(built["performance"].select("player_id", "match_id", "match_date",
+                                                      "performance_score"),
                           "player_id", HISTORY_ORDER, "performance_score", past_moments=True,
-                          split=split)
+                          split=split, hot=built["hot"])
     return ctx.select("player_id", "match_id", F.col("h_past_count").alias("past_games"),
                       F.col("h_past_mean").alias("past_avg_score"),
                       F.col("h_past_sd").alias("past_volatility"))
@@ -118,8 +121,9 @@ def decline_rate_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
 def team_season_form(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per team and season: appearances, mean performance score and decline rate."""
     raw = read_all_raw(spark, source_dir)
-    stats = T.player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"])
-    perf = T.performance_table(stats, raw["player_raw"], keep=["position"])
+    hot = T.hot_players(raw["match_raw"], raw["player_attributes_raw"])
+    stats = T.player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], hot=hot)
+    perf = T.performance_table(stats, raw["player_raw"], keep=["position"], hot=hot)
     matches = (raw["match_raw"].dropDuplicates(["id"])
                .select(F.col("id").alias("match_id"), "season", "home_team_api_id",
                        "away_team_api_id"))

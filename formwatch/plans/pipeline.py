@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from formwatch.operators.history import DEFAULT_SPLIT, HotSplit
 from formwatch.plans import tables as T
 from formwatch.schemas import PERFORMANCE, PLAYER_MATCH_STATS, RAW_SCHEMAS
-from formwatch.session import run_dir, work_dir
+from formwatch.session import run_dir, stored, work_dir
 from formwatch.sources import tables as store
 from formwatch.sources.csv import read_csv, write_csv
 from formwatch.sources.raw import read_all_raw, read_raw
@@ -48,8 +48,9 @@ def publish_matches(spark: SparkSession, source_dir: str, root: str) -> list[sto
 
 def publish_player_match_stats(spark: SparkSession, source_dir: str, root: str,
                                split: HotSplit = DEFAULT_SPLIT) -> list[store.Written]:
-    stats = T.player_match_stats_table(read_raw(spark, source_dir, "match_raw"),
-                                       read_raw(spark, source_dir, "player_attributes_raw"), split)
+    match_raw = read_raw(spark, source_dir, "match_raw")
+    attributes_raw = read_raw(spark, source_dir, "player_attributes_raw")
+    stats = T.player_match_stats_table(match_raw, attributes_raw, split)
     return _publish(stats, root, "player_match_stats")
 
 
@@ -57,7 +58,10 @@ def publish_performance(spark: SparkSession, source_dir: str, root: str,
                         split: HotSplit = DEFAULT_SPLIT) -> list[store.Written]:
     """Score the published player_match_stats and publish performance."""
     stats = store.read_published(spark, root, "player_match_stats")
-    perf = T.performance_table(stats, read_raw(spark, source_dir, "player_raw"), split=split)
+    hot = T.hot_players(read_raw(spark, source_dir, "match_raw"),
+                        read_raw(spark, source_dir, "player_attributes_raw"), split)
+    perf = T.performance_table(stats, read_raw(spark, source_dir, "player_raw"), split=split,
+                               hot=hot)
     written = _publish(perf, root, "performance")
     stats_rows = store.read_published(spark, root, "player_match_stats").count()
     if written[0].rows != stats_rows:
@@ -97,8 +101,13 @@ def build_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feature_frame(spark: SparkSession, source_dir: str,
                   split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
-    """The modelling frame computed straight from the raw tables (lazy)."""
-    return T.build_all(read_all_raw(spark, source_dir), split)["features"]
+    """The modelling frame from the raw tables.
+
+    The performance rows are stored once in the shared folder, because both
+    the rows and the per-player career profile are derived from them.
+    """
+    return T.build_all(read_all_raw(spark, source_dir), split,
+                       store=lambda df: stored(df, "performance"))["features"]
 
 
 def performance_frame(spark: SparkSession, source_dir: str,

@@ -18,8 +18,8 @@ from formwatch.functions.keys import composite_key
 from formwatch.functions.scores import (SKILL_DEFAULTS, VOLATILITY_DEFAULT, weighted_score,
                                         with_defaults)
 from formwatch.operators.asof import asof_join
-from formwatch.operators.history import (DEFAULT_SPLIT, HotSplit, decline_flag, history_context,
-                                         mean_of)
+from formwatch.operators.history import (DEFAULT_SPLIT, HotEntities, HotSplit, decline_flag,
+                                         find_hot, history_context, mean_of)
 from formwatch.operators.reshape import appearances
 from formwatch.schemas import AWAY_SLOTS, HOME_SLOTS, STAT_SKILLS
 
@@ -63,19 +63,42 @@ def snapshot_days(attributes_raw: DataFrame, columns: list[str]) -> DataFrame:
     return attributes_raw.select("player_api_id", day_of("date").alias("snap_day"), "id", *columns)
 
 
+def player_activity(match_raw: DataFrame, attributes_raw: DataFrame) -> DataFrame:
+    """(player_id, day) for every filled line-up slot and every snapshot, from raw rows.
+
+    A cheap column scan whose per-player counts bound those of appearances and
+    snapshots, so it can pick the hot players for every later step at once.
+    """
+    slots = (match_raw.select("date", F.explode(F.array(*[F.col(c) for c in SLOT_COLUMNS]))
+                              .alias("player_id"))
+             .where(F.col("player_id").isNotNull()).select("player_id", day_of("date").alias("day")))
+    snaps = attributes_raw.select(F.col("player_api_id").alias("player_id"),
+                                  day_of("date").alias("day"))
+    return slots.unionByName(snaps)
+
+
+def hot_players(match_raw: DataFrame, attributes_raw: DataFrame,
+                split: HotSplit = DEFAULT_SPLIT) -> HotEntities:
+    """Players active enough to have their histories split into time buckets."""
+    return find_hot(player_activity(match_raw, attributes_raw), "player_id", "day", split)
+
+
 def player_match_stats_table(match_raw: DataFrame, attributes_raw: DataFrame,
-                             split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+                             split: HotSplit = DEFAULT_SPLIT,
+                             hot: HotEntities | None = None) -> DataFrame:
     """One row per (match, player) with the skills of the snapshot in force that day.
 
     The snapshot used is the player's latest dated on or before the match day,
     the highest id winning a tie; skills come from that snapshot alone and a
     NULL skill (or no snapshot) takes its default.
     """
+    hot = hot if hot is not None else hot_players(match_raw, attributes_raw, split)
     apps = appearances(match_raw)
     snaps = snapshot_days(attributes_raw, list(SNAPSHOT_SKILLS.values()))
     joined = asof_join(apps, snaps, event_key="player_id", event_time="match_date",
                        snap_key="player_api_id", snap_time="snap_day", snap_tie="id",
-                       payload=list(SNAPSHOT_SKILLS.values()), split=split, prefix="snap_")
+                       payload=list(SNAPSHOT_SKILLS.values()), split=split, prefix="snap_",
+                       hot=hot)
     skills = {name: F.col("snap_" + src) for name, src in SNAPSHOT_SKILLS.items()}
     stats = joined.select(
         composite_key("match_id", "player_id").alias("id"), "match_id", "player_id",
@@ -98,18 +121,21 @@ def player_body(player_raw: DataFrame) -> DataFrame:
 
 
 def performance_table(stats: DataFrame, player_raw: DataFrame, keep: list[str] | None = None,
-                      split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+                      split: HotSplit = DEFAULT_SPLIT,
+                      hot: HotEntities | None = None) -> DataFrame:
     """Score each appearance and add running form, decline label, body data and age.
 
     Per player, appearances are ordered by (match_date, match_id). games_played
     is the 1-based position; rolling_avg_3 the mean score of up to three earlier
     appearances, or the row's own score for the first; decline_flag is 1 when
-    the score is strictly below the previous appearance's.
+    the score is strictly below the previous appearance's. ``hot`` passes the
+    hot players found once from raw rows; without it they are found from
+    ``stats``.
     """
     keep = keep or []
     scored = stats.withColumn("performance_score", weighted_score())
     ctx = history_context(scored, "player_id", HISTORY_ORDER, "performance_score",
-                          lags=TRAILING_GAMES, split=split)
+                          lags=TRAILING_GAMES, split=split, hot=hot)
     earlier = [F.col(f"h_lag_{k}") for k in range(TRAILING_GAMES, 0, -1)]
     form = ctx.select(
         *stats.columns, "performance_score",
@@ -157,17 +183,29 @@ def features_table(performance: DataFrame, matches: DataFrame) -> DataFrame:
         "decline_flag")
 
 
-def build_all(raw: dict[str, DataFrame], split: HotSplit = DEFAULT_SPLIT) -> dict[str, DataFrame]:
-    """All five tables from the raw tables, as lazy DataFrames."""
-    stats = player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], split)
+def build_all(raw: dict[str, DataFrame], split: HotSplit = DEFAULT_SPLIT,
+              hot: HotEntities | None = None, store=None) -> dict[str, DataFrame]:
+    """All five tables from the raw tables.
+
+    Hot players are found once from raw rows and shared by the as-of join and
+    the history windows. ``store``, if given, is applied to the performance
+    rows before the modelling frame is derived from them (for example to write
+    them once instead of computing them for both the rows and the career
+    profile).
+    """
+    hot = hot if hot is not None else hot_players(raw["match_raw"],
+                                                  raw["player_attributes_raw"], split)
+    stats = player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], split, hot)
     matches = matches_table(raw["match_raw"])
-    perf = performance_table(stats, raw["player_raw"], keep=["position"], split=split)
+    perf = performance_table(stats, raw["player_raw"], keep=["position"], split=split, hot=hot)
+    base = store(perf) if store else perf
     return {
         "players": players_table(raw["player_raw"]),
         "matches": matches,
         "player_match_stats": stats,
-        "performance": perf.drop("position"),
-        "features": features_table(perf, matches),
+        "performance": base.drop("position"),
+        "features": features_table(base, matches),
+        "hot": hot,
     }
 
 

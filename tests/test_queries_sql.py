@@ -58,3 +58,17 @@ ODD_CASES = ["player_match_stats", "performance", "features", "lineup_slots", "n
 def test_query_matches_sql_on_odd_rows(spark, odd, name):
     fn, sql = CASES[name]
     assert check_against_sql(fn(spark, odd), duck(odd), sql) > 0
+
+
+@pytest.mark.parametrize("table,sql", [("player_match_stats", tables.PLAYER_MATCH_STATS_SQL),
+                                       ("performance", tables.PERFORMANCE_SQL),
+                                       ("features", tables.FEATURES_SQL)])
+def test_tables_with_hot_players_split(spark, odd, table, sql):
+    """With a tiny hot threshold most players are split into time buckets."""
+    from formwatch.operators.history import HotSplit
+    from formwatch.sources.raw import read_all_raw
+
+    split = HotSplit(hot_rows=40, bucket_rows=10)
+    built = tables.build_all(read_all_raw(spark, odd), split)
+    assert built["hot"].count > 10
+    assert check_against_sql(built[table], duck(odd), sql) > 0
