@@ -91,11 +91,17 @@ def build_player_match_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read_published(spark, root, "player_match_stats")
 
 
-def build_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Scores, running form, decline labels, body data and age; published."""
+def build_performance(spark: SparkSession, source_dir: str,
+                      split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Scores, running form, decline labels, body data and age, from the raw tables; published.
+
+    The full rebuild (:func:`rebuild_all_tables`) reads the published
+    player_match_stats instead; here the appearances are computed in the same
+    job and only performance is written.
+    """
     root = published_root(spark)
-    publish_player_match_stats(spark, source_dir, root)
-    publish_performance(spark, source_dir, root)
+    perf = T.build_all(read_all_raw(spark, source_dir), split)["performance"]
+    _publish(perf, root, "performance")
     return store.read_published(spark, root, "performance")
 
 
