@@ -278,3 +278,26 @@ UNION ALL SELECT 'player_attributes_raw', count(*) FROM player_attributes_raw
 UNION ALL SELECT 'team_raw', count(*) FROM team_raw
 UNION ALL SELECT 'league_raw', count(*) FROM league_raw
 """
+
+CSV_EXPORT_SQL = f"""
+SELECT performance_id, player_id, match_id, match_date, performance_score, decline_flag,
+       rolling_avg_3, games_played, age
+FROM ({T.PERFORMANCE_SQL})
+"""
+
+PARQUET_EXPORT_SQL = f"""
+SELECT id, match_id, player_id, match_date, position, rating FROM ({T.PLAYER_MATCH_STATS_SQL})
+"""
+
+CSV_STAGE_SQL = "SELECT * FROM player_raw"
+
+PARQUET_LOAD_SQL = T.PLAYERS_SQL
+
+EXTRACT_SOURCE_TABLES_SQL = TABLE_INVENTORY_SQL
+
+PUBLISHED_COUNTS_SQL = f"""
+SELECT 'players' AS table_name, count(*) AS rows FROM ({T.PLAYERS_SQL})
+UNION ALL SELECT 'matches', count(*) FROM ({T.MATCHES_SQL})
+UNION ALL SELECT 'player_match_stats', count(*) FROM ({T.PLAYER_MATCH_STATS_SQL})
+UNION ALL SELECT 'performance', count(*) FROM ({T.PERFORMANCE_SQL})
+"""

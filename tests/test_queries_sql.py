@@ -6,7 +6,7 @@ read whole.
 
 import pytest
 
-from formwatch.plans import analytics, pipeline, quality, snapshots, tables
+from formwatch.plans import analytics, modelling, pipeline, quality, snapshots, tables
 from tests.frames import check_against_sql, duck
 
 CASES = {
@@ -40,6 +40,21 @@ CASES = {
     "asof_join": (snapshots.asof_snapshot_join, snapshots.ASOF_SNAPSHOT_JOIN_SQL),
     "history_join": (snapshots.history_join, snapshots.HISTORY_JOIN_SQL),
     "validate_raw": (quality.validate_raw_tables, quality.VALIDATE_RAW_TABLES_SQL),
+    "csv_export": (pipeline.csv_export, pipeline.CSV_EXPORT_SQL),
+    "parquet_export": (pipeline.parquet_export, pipeline.PARQUET_EXPORT_SQL),
+    "csv_stage": (pipeline.csv_stage, pipeline.CSV_STAGE_SQL),
+    "parquet_load": (pipeline.parquet_load, pipeline.PARQUET_LOAD_SQL),
+    "extract": (pipeline.extract_source_tables, pipeline.EXTRACT_SOURCE_TABLES_SQL),
+    "load_published": (pipeline.load_published_job, pipeline.PUBLISHED_COUNTS_SQL),
+    "rebuild": (pipeline.rebuild_all_tables, pipeline.PUBLISHED_COUNTS_SQL),
+    "inventory": (pipeline.table_inventory, pipeline.TABLE_INVENTORY_SQL),
+    "mean_impute": (modelling.mean_impute, modelling.MEAN_IMPUTE_SQL),
+    "assemble": (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
+    "standardize": (modelling.standardize, modelling.STANDARDIZE_SQL),
+    "column_means": (modelling.column_means_query, modelling.COLUMN_MEANS_SQL),
+    "class_weights": (modelling.class_weights, modelling.CLASS_WEIGHTS_SQL),
+    "label_correlation": (modelling.label_correlation_query, modelling.LABEL_CORRELATION_SQL),
+    "grouped_describe": (modelling.grouped_describe_query, modelling.GROUPED_DESCRIBE_SQL),
 }
 
 
@@ -51,7 +66,8 @@ def test_query_matches_sql(spark, sf001, name):
 
 ODD_CASES = ["player_match_stats", "performance", "features", "lineup_slots", "next_decline",
              "past_only_profile", "rating_previous", "rating_trailing", "asof_join",
-             "validate_raw", "team_match_results", "form_summary"]
+             "validate_raw", "team_match_results", "form_summary", "csv_stage", "mean_impute",
+             "grouped_describe", "history_join"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
@@ -72,3 +88,35 @@ def test_tables_with_hot_players_split(spark, odd, table, sql):
     built = tables.build_all(read_all_raw(spark, odd), split)
     assert built["hot"].count > 10
     assert check_against_sql(built[table], duck(odd), sql) > 0
+
+
+def test_split_and_folds_on_the_modelling_frame(spark, sf001):
+    import math
+
+    split = modelling.split_features(spark, sf001)
+    n = split.count()
+    counts = {r.decline_flag: r["count"] for r in split.groupBy("decline_flag").count().collect()}
+    tests = {r.decline_flag: r["count"] for r in split.where("is_test").groupBy("decline_flag").count().collect()}
+    assert sum(tests.values()) == math.ceil(0.2 * n)
+    for label, size in counts.items():
+        assert abs(tests[label] - 0.2 * size) < 1
+    folds = modelling.training_folds(split)
+    sizes = {}
+    for r in folds.groupBy("decline_flag", "fold").count().collect():
+        sizes.setdefault(r.decline_flag, []).append(r["count"])
+    assert all(len(v) == 3 and max(v) - min(v) <= 1 for v in sizes.values())
+    assert folds.count() == n - sum(tests.values())
+
+
+def test_grouped_describe_approx_within_one_percent(spark, sf001):
+    feats = modelling.feature_frame(spark, sf001)
+    approx = modelling.grouped_describe_approx(spark, sf001).collect()
+    for row in approx:
+        values = sorted(r.performance_score for r in
+                        feats.where(f"decline_flag = {row.decline_flag}").select("performance_score").collect())
+        n = len(values)
+        for p, got in [(0.25, row.q25), (0.5, row.median), (0.75, row.q75)]:
+            lo = values.index(got)
+            hi = n - 1 - values[::-1].index(got)
+            target = (n - 1) * p
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
