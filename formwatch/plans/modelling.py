@@ -2,9 +2,10 @@
 
 All jobs start from the modelling frame of :mod:`formwatch.plans.tables`,
 keyed by (player_id, match_id) with the 18 features and the decline label.
-The frame is stored once per job in the shared working folder, so model
-training iterates over stored rows rather than recomputing the as-of join and
-history windows, and a lost executor does not replay that lineage.
+The performance rows and the split are stored once per job in the shared
+working folder, so model training iterates over stored rows rather than
+recomputing the as-of join and history windows, and a lost executor does not
+replay that lineage.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ SEED = 42
 
 
 def stored_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The modelling frame, stored in the shared folder (lineage cut)."""
-    return stored(feature_frame(spark, source_dir), "features")
+    """The modelling frame, derived from performance rows stored in the shared folder.
+
+    Only cheap joins and one aggregate remain above the stored rows; MLlib
+    persists its own training data while it iterates.
+    """
+    return feature_frame(spark, source_dir)
 
 
 def split_features(spark: SparkSession, source_dir: str, seed: int = SEED) -> DataFrame:
