@@ -19,7 +19,7 @@ from formwatch.plans import tables as T
 from formwatch.schemas import PERFORMANCE, PLAYER_MATCH_STATS, RAW_SCHEMAS
 from formwatch.session import run_dir, stored, work_dir
 from formwatch.sources import tables as store
-from formwatch.sources.csv import read_csv, write_csv
+from formwatch.sources.csv import read_csv
 from formwatch.sources.raw import read_all_raw, read_raw
 
 log = logging.getLogger(__name__)
@@ -208,56 +208,66 @@ def preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     return T.players_table(read_raw(spark, source_dir, "player_raw")).orderBy("player_id").limit(n)
 
 
-def csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write performance as CSV with a header, overwriting, and read it back typed."""
-    path = run_dir(spark, "csv_export")
-    perf = performance_frame(spark, source_dir)
-    write_csv(perf, path)
-    back = read_csv(spark, path, PERFORMANCE)
+def csv_export(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish performance as CSV with a header, replacing the earlier export, and read it back.
+
+    Parquet is written and committed first and the CSV is derived from it;
+    each format's new version replaces the old one by an atomic pointer
+    update. The rows are read back from the CSV with the declared schema.
+    """
+    root = root or run_dir(spark, "csv_export")
+    _publish(performance_frame(spark, source_dir), root, "performance")
+    back = store.read_published(spark, root, "performance", "csv", PERFORMANCE)
     return back.select("performance_id", "player_id", "match_id", "match_date",
                        "performance_score", "decline_flag", "rolling_avg_3", "games_played", "age")
 
 
-def parquet_export(spark: SparkSession, source_dir: str, by_year: bool = True) -> DataFrame:
-    """Write player_match_stats as Parquet, split into folders by match year, and read back.
+def parquet_export(spark: SparkSession, source_dir: str, by_year: bool = True,
+                   root: str | None = None) -> DataFrame:
+    """Publish player_match_stats as Parquet, split into folders by match year, and read back.
 
     Splitting by year lets readers that filter on the year skip whole folders;
-    the helper column is dropped again on read.
+    the helper column is dropped again on read. A new version replaces the
+    earlier one atomically.
     """
-    path = run_dir(spark, "parquet_export")
+    root = root or run_dir(spark, "parquet_export")
     stats = T.player_match_stats_table(read_raw(spark, source_dir, "match_raw"),
                                        read_raw(spark, source_dir, "player_attributes_raw"))
-    writer = stats.withColumn("match_year", F.year("match_date")).write.mode("overwrite")
-    if by_year:
-        writer = writer.partitionBy("match_year")
-    writer.parquet(path)
+    _publish(stats.withColumn("match_year", F.year("match_date")), root, "player_match_stats",
+             formats=("parquet",), partition_by=["match_year"] if by_year else None)
     schema = StructType(PLAYER_MATCH_STATS.fields + [StructField("match_year", IntegerType())])
-    back = spark.read.schema(schema).parquet(path)
+    back = spark.read.schema(schema).parquet(store.current_path(spark, root, "player_match_stats"))
     return back.select("id", "match_id", "player_id", "match_date", "position", "rating")
 
 
-def csv_stage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage player_raw as CSV with a header in a fresh folder and read it back typed."""
-    path = run_dir(spark, "csv_stage")
-    write_csv(read_raw(spark, source_dir, "player_raw"), path)
-    return read_csv(spark, path, RAW_SCHEMAS["player_raw"])
+def csv_stage(spark: SparkSession, source_dir: str, staging_dir: str | None = None) -> DataFrame:
+    """Stage player_raw as CSV with a header and read it back typed.
+
+    A rerun into the same staging folder commits a new version that replaces
+    the earlier one.
+    """
+    staging = staging_dir or run_dir(spark, "csv_stage")
+    stage_tables({"player_raw": read_raw(spark, source_dir, "player_raw")}, staging)
+    return store.read_published(spark, staging, "player_raw", "csv", RAW_SCHEMAS["player_raw"])
 
 
 def stage_tables(sources: dict[str, DataFrame], staging_dir: str) -> DataFrame:
-    """Stage each source table whole as a raw CSV folder with a header.
+    """Stage each source table whole as a raw CSV table with a header.
 
-    Nothing is cleaned: repeated rows and every column are kept. Each staged
-    folder is counted back after writing, so the reported rows are the rows
-    that reached the staging area; a failed read or write raises.
+    Nothing is cleaned: repeated rows and every column are kept. Each table is
+    a new version below ``staging_dir/<name>/csv`` committed atomically, and
+    is counted back after writing, so the reported rows are the rows that
+    reached the staging area; a failed read or write raises.
     """
     counts = []
     spark = None
     for name, df in sources.items():
         spark = df.sparkSession
-        path = f"{staging_dir}/{name}"
-        write_csv(df, path)
-        counts.append((name, read_csv(spark, path, df.schema).count()))
-        log.info("staged %s: %d rows", name, counts[-1][1])
+        w = store.write_version(df, staging_dir, name, "csv", rows=-1)
+        rows = read_csv(spark, w.path, df.schema).count()
+        store.commit(spark, w)
+        counts.append((name, rows))
+        log.info("staged %s: %d rows", name, rows)
     return spark.createDataFrame(counts, store.COUNT_SCHEMA)
 
 

@@ -19,7 +19,7 @@ from formwatch.operators import metrics
 from formwatch.operators import models as M
 from formwatch.operators.sampling import stratified_folds, stratified_split
 from formwatch.operators.stats import column_means, grouped_describe, label_correlation
-from formwatch.plans.pipeline import feature_frame
+from formwatch.plans.batch import feature_frame
 from formwatch.plans.tables import FEATURES_SQL
 from formwatch.schemas import FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY
 from formwatch.session import run_dir, stored
@@ -219,7 +219,7 @@ def decline_model_report(spark: SparkSession, source_dir: str,
                                             "cv_auc_spread", "is_best")
 
 
-# Reference SQL (DuckDB) over the raw tables, built on the modelling frame's SQL.
+# Checking SQL (DuckDB) over the raw tables, built on the modelling frame's SQL.
 
 MEAN_IMPUTE_SQL = f"""
 SELECT player_id, match_id,

@@ -209,7 +209,7 @@ def build_all(raw: dict[str, DataFrame], split: HotSplit = DEFAULT_SPLIT,
     }
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered under their own
+# Checking SQL (DuckDB dialect) over the raw tables registered under their own
 # names. Each states the same result as the builder above in the most direct
 # relational form, for cross-checking; the as-of step is written as "all earlier
 # snapshots, keep the latest", which is simple but quadratic per player.

@@ -41,8 +41,12 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as CSV with a header; ``overwrite`` replaces earlier contents."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header into a new folder.
+
+    To replace a table's CSV, write a new version and commit it (see
+    :mod:`formwatch.sources.tables`) rather than deleting the old files.
+    """
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 

@@ -1,33 +1,46 @@
 """Batch-keyed change logs written from ``foreachBatch``.
 
-Each micro-batch writes its rows into its own folder ``batch=<id>``. If a
-batch is replayed after a failure (Structured Streaming re-runs the last
-uncommitted batch with the same id and the same input), the folder is simply
-overwritten with identical rows, so the log holds every batch exactly once.
-Readers merge on read: for every key, the rows of the latest batch that wrote
-that key are current.
+Each micro-batch writes its rows into a new folder ``batch=<id>/attempt=<n>``.
+If a batch is replayed after a failure (Structured Streaming re-runs the last
+uncommitted batch with the same id and the same input), the replay writes a
+new attempt and readers use only the latest attempt of each batch, so the log
+holds every batch exactly once and nothing is ever deleted. Readers merge on
+read: for every key, the rows of the latest batch that wrote that key are
+current.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formwatch.sources import fs
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+
+
+def batch_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{BATCH}={int(batch_id)}"
 
 
-def write_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Write one micro-batch into its own folder, replacing an earlier attempt."""
-    batch.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH}={int(batch_id)}")
+def write_batch(batch: DataFrame, batch_id: int, root: str) -> str:
+    """Write one micro-batch as a new attempt folder; return its path."""
+    path = f"{batch_path(root, batch_id)}/{ATTEMPT}={time.time_ns()}"
+    batch.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
-    """All batches of a change log with their ``batch`` number."""
+    """The latest attempt of every batch of a change log, with its ``batch`` number."""
     if not fs.exists(spark, root) or not fs.list_dirs(spark, root):
         raise FileNotFoundError(f"no batches written under {root}")
-    return spark.read.parquet(root)
+    log = spark.read.parquet(root)
+    latest = log.groupBy(BATCH).agg(F.max(ATTEMPT).alias("_a"))
+    return (log.join(latest, BATCH).where(F.col(ATTEMPT) == F.col("_a"))
+            .select(*[c for c in log.columns if c != ATTEMPT]))
 
 
 def current_rows(log: DataFrame, key: list[str]) -> DataFrame:

@@ -123,9 +123,8 @@ def stream_performance(spark: SparkSession, landing: str, attributes_raw: DataFr
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = appearance_rows(batch, attributes_raw, split)
-        changelog.write_batch(new, batch_id, apps_root)
-        touched = spark.read.parquet(f"{apps_root}/{changelog.BATCH}={int(batch_id)}").select(
-            "player_id").distinct()
+        written = changelog.write_batch(new, batch_id, apps_root)
+        touched = spark.read.parquet(written).select("player_id").distinct()
         history = changelog.current_rows(changelog.read_log(spark, apps_root),
                                          ["match_id", "player_id"])
         affected = history.join(touched, on="player_id", how="left_semi")

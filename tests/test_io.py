@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from formwatch.plans import pipeline
+from formwatch.plans import batch
 from formwatch.schemas import PLAYER_RAW, RAW_SCHEMAS
 from formwatch.sources import tables as store
 from formwatch.sources.csv import read_csv, read_csv_by_header, write_csv
@@ -28,10 +28,10 @@ def test_csv_round_trip_keeps_text_exactly(spark):
     rows = [(i, i + 100, text, i, dt.datetime(2000, 1, 1 + i), 180.5 + i, None)
             for i, text in enumerate(AWKWARD)]
     df = spark.createDataFrame(rows, PLAYER_RAW)
-    path = fresh("csv") + "/players"
-    write_csv(df, path)
-    write_csv(df, path)
-    back = read_csv(spark, path, PLAYER_RAW)
+    staging = fresh("csv")
+    batch.stage_tables({"players": df.limit(3)}, staging)
+    batch.stage_tables({"players": df}, staging)
+    back = store.read_published(spark, staging, "players", "csv", PLAYER_RAW)
     assert back.count() == len(rows)
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
@@ -42,6 +42,7 @@ def test_raw_tables_round_trip(spark, odd):
         path = fresh("stage") + f"/{name}"
         write_csv(df, path)
         back = read_csv(spark, path, RAW_SCHEMAS[name])
+        assert back.count() == df.count()
         assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
@@ -85,16 +86,16 @@ def test_register_replaces_and_rejects_missing(spark):
 
 
 def test_inventory_counts_registered_raw_tables(spark, odd):
-    got = {r.table_name: r.rows for r in pipeline.table_inventory(spark, odd, "odd_raw").collect()}
+    got = {r.table_name: r.rows for r in batch.table_inventory(spark, odd, "odd_raw").collect()}
     assert set(got) == set(RAW_SCHEMAS)
     assert got["match_raw"] == read_raw(spark, odd, "match_raw").count()
 
 
 def test_rebuild_publishes_equal_counts_and_reruns_cleanly(spark, sf0001):
     root = fresh("rebuild")
-    first = {r.table_name: r.rows for r in pipeline.rebuild_all_tables(spark, sf0001, root).collect()}
-    again = {r.table_name: r.rows for r in pipeline.rebuild_all_tables(spark, sf0001, root).collect()}
+    first = {r.table_name: r.rows for r in batch.rebuild_all_tables(spark, sf0001, root).collect()}
+    again = {r.table_name: r.rows for r in batch.rebuild_all_tables(spark, sf0001, root).collect()}
     assert first == again
     assert first["performance"] == first["player_match_stats"]
-    for name in pipeline.PUBLISHED_ORDER:
+    for name in batch.PUBLISHED_ORDER:
         assert store.read_published(spark, root, name).count() == first[name]

@@ -1,4 +1,4 @@
-"""Each query against reference SQL in DuckDB, on regular and deliberately odd data.
+"""Each query against checking SQL in DuckDB, on regular and deliberately odd data.
 
 The odd tables hold NULLs, repeated rows and repeated keys. Both data sets are
 read whole.
@@ -6,16 +6,16 @@ read whole.
 
 import pytest
 
-from formwatch.plans import analytics, modelling, pipeline, quality, snapshots, tables
+from formwatch.plans import analytics, batch, modelling, quality, snapshots, tables
 from tests.frames import check_against_sql, duck
 
 CASES = {
-    "players": (pipeline.build_players, tables.PLAYERS_SQL),
-    "matches": (pipeline.build_matches, tables.MATCHES_SQL),
-    "player_match_stats": (pipeline.build_player_match_stats, tables.PLAYER_MATCH_STATS_SQL),
-    "performance": (pipeline.build_performance, tables.PERFORMANCE_SQL),
-    "features": (pipeline.build_features, tables.FEATURES_SQL),
-    "preview": (pipeline.preview,
+    "players": (batch.build_players, tables.PLAYERS_SQL),
+    "matches": (batch.build_matches, tables.MATCHES_SQL),
+    "player_match_stats": (batch.build_player_match_stats, tables.PLAYER_MATCH_STATS_SQL),
+    "performance": (batch.build_performance, tables.PERFORMANCE_SQL),
+    "features": (batch.build_features, tables.FEATURES_SQL),
+    "preview": (batch.preview,
                 "SELECT * FROM (" + tables.PLAYERS_SQL + ") ORDER BY player_id LIMIT 5"),
     "lineup_slots": (analytics.lineup_slots_query, analytics.LINEUP_SLOTS_SQL),
     "appearance_counts": (analytics.player_appearance_counts,
@@ -40,14 +40,14 @@ CASES = {
     "asof_join": (snapshots.asof_snapshot_join, snapshots.ASOF_SNAPSHOT_JOIN_SQL),
     "history_join": (snapshots.history_join, snapshots.HISTORY_JOIN_SQL),
     "validate_raw": (quality.validate_raw_tables, quality.VALIDATE_RAW_TABLES_SQL),
-    "csv_export": (pipeline.csv_export, pipeline.CSV_EXPORT_SQL),
-    "parquet_export": (pipeline.parquet_export, pipeline.PARQUET_EXPORT_SQL),
-    "csv_stage": (pipeline.csv_stage, pipeline.CSV_STAGE_SQL),
-    "parquet_load": (pipeline.parquet_load, pipeline.PARQUET_LOAD_SQL),
-    "extract": (pipeline.extract_source_tables, pipeline.EXTRACT_SOURCE_TABLES_SQL),
-    "load_published": (pipeline.load_published_job, pipeline.PUBLISHED_COUNTS_SQL),
-    "rebuild": (pipeline.rebuild_all_tables, pipeline.PUBLISHED_COUNTS_SQL),
-    "inventory": (pipeline.table_inventory, pipeline.TABLE_INVENTORY_SQL),
+    "csv_export": (batch.csv_export, batch.CSV_EXPORT_SQL),
+    "parquet_export": (batch.parquet_export, batch.PARQUET_EXPORT_SQL),
+    "csv_stage": (batch.csv_stage, batch.CSV_STAGE_SQL),
+    "parquet_load": (batch.parquet_load, batch.PARQUET_LOAD_SQL),
+    "extract": (batch.extract_source_tables, batch.EXTRACT_SOURCE_TABLES_SQL),
+    "load_published": (batch.load_published_job, batch.PUBLISHED_COUNTS_SQL),
+    "rebuild": (batch.rebuild_all_tables, batch.PUBLISHED_COUNTS_SQL),
+    "inventory": (batch.table_inventory, batch.TABLE_INVENTORY_SQL),
     "mean_impute": (modelling.mean_impute, modelling.MEAN_IMPUTE_SQL),
     "assemble": (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
     "standardize": (modelling.standardize, modelling.STANDARDIZE_SQL),
