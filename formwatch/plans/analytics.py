@@ -109,6 +109,41 @@ def past_only_profile(spark: SparkSession, source_dir: str,
                       F.col("h_past_sd").alias("past_volatility"))
 
 
+def decline_streaks(spark: SparkSession, source_dir: str,
+                    split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Per player: the longest run of consecutive declines, and the run still open.
+
+    A run is a maximal sequence of consecutive appearances with decline_flag 1.
+    Each appearance is labelled by the number of non-declining appearances up
+    to and including it (the running count below, taken from the skew-safe
+    history operator); the declines sharing a label form one run, so the run
+    lengths are plain aggregates and no window holds a whole player.
+    """
+    built = T.build_all(read_all_raw(spark, source_dir), split)
+    perf = built["performance"].select(
+        "player_id", "match_id", "match_date", "decline_flag",
+        F.when(F.col("decline_flag") == 0, F.lit(1.0)).alias("_steady"))
+    ctx = history_context(perf, "player_id", HISTORY_ORDER, "_steady", past_moments=True,
+                          split=split, hot=built["hot"])
+    labelled = ctx.withColumn(
+        "_run", F.col("h_past_count") + F.when(F.col("decline_flag") == 0, 1).otherwise(0))
+    runs = (labelled.where(F.col("decline_flag") == 1).groupBy("player_id", "_run")
+            .agg(F.count(F.lit(1)).alias("_len")))
+    longest = runs.groupBy("player_id").agg(F.max("_len").alias("longest_streak"))
+    last = labelled.groupBy("player_id").agg(
+        F.max_by(F.struct("decline_flag", "_run"), F.struct(*HISTORY_ORDER)).alias("_last"),
+        F.count(F.lit(1)).alias("appearances"))
+    open_run = last.join(runs, on=[last["player_id"] == runs["player_id"],
+                                   F.col("_last._run") == runs["_run"]], how="left").select(
+        last["player_id"], "appearances",
+        F.when(F.col("_last.decline_flag") == 1, F.col("_len")).otherwise(F.lit(0))
+        .cast("long").alias("current_streak"))
+    return (open_run.join(longest, on="player_id", how="left")
+            .select("player_id", "appearances",
+                    F.coalesce(F.col("longest_streak"), F.lit(0)).cast("long").alias("longest_streak"),
+                    "current_streak"))
+
+
 def decline_rate_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appearances, declines and decline rate per age at the match (NULL age grouped)."""
     perf = T.build_all(read_all_raw(spark, source_dir))["performance"]
@@ -239,6 +274,27 @@ WINDOW w AS (PARTITION BY player_id ORDER BY match_date, match_id
              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
+DECLINE_STREAKS_SQL = f"""
+WITH p AS (
+  SELECT player_id, match_date, match_id, decline_flag,
+         row_number() OVER (PARTITION BY player_id ORDER BY match_date, match_id)
+       - row_number() OVER (PARTITION BY player_id, decline_flag ORDER BY match_date, match_id)
+         AS grp
+  FROM ({PERFORMANCE_SQL})),
+runs AS (SELECT player_id, grp, count(*) AS len FROM p WHERE decline_flag = 1
+         GROUP BY player_id, grp),
+last AS (SELECT player_id, count(*) AS appearances,
+                arg_max(decline_flag, (match_date, match_id)) AS last_flag,
+                arg_max(grp, (match_date, match_id)) AS last_grp
+         FROM p GROUP BY player_id)
+SELECT l.player_id, l.appearances,
+       COALESCE((SELECT max(len) FROM runs r WHERE r.player_id = l.player_id), 0)
+         AS longest_streak,
+       CASE WHEN l.last_flag = 1 THEN (SELECT len FROM runs r WHERE r.player_id = l.player_id
+                                          AND r.grp = l.last_grp) ELSE 0 END AS current_streak
+FROM last l
+"""
+
 DECLINE_RATE_BY_AGE_SQL = f"""
 SELECT age, count(*) AS appearances, CAST(sum(decline_flag) AS BIGINT) AS declines,
        sum(decline_flag) / count(*) AS decline_rate
