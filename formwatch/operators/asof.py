@@ -31,7 +31,7 @@ _SNAP = "_snap"
 def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_time: str,
               snap_key: str, snap_time: str, snap_tie: str, payload: list[str],
               split: HotSplit = DEFAULT_SPLIT, prefix: str = "",
-              hot: HotEntities | None = None) -> DataFrame:
+              hot: HotEntities | None = None, keep_buckets: bool = False) -> DataFrame:
     """Every event row with ``payload`` columns of its as-of snapshot.
 
     Backward and inclusive: the snapshot with the latest ``snap_time`` on or
@@ -41,7 +41,11 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
     from the chosen snapshot as a whole, so a NULL in it stays NULL rather than
     falling back to an older snapshot's value. Snapshot and event times must
     have the same type. Payload columns are returned as ``prefix + name``.
-    ``hot`` passes hot keys found once upstream.
+    ``hot`` passes hot keys found once upstream. With ``keep_buckets`` the
+    result keeps the ``_bucket`` and ``_hot`` columns and its hash partitioning
+    by (key, bucket), so a following history over the same key and event time
+    (see :func:`formwatch.operators.history.history_context` with
+    ``bucketed=True``) needs no further shuffle.
     """
     ev_cols = events.columns
     snap_struct = F.struct(*[F.col(c).alias(c) for c in payload])
@@ -63,9 +67,11 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
     if has_hot:
         seen = _inherit_last(seen)
     chosen = seen.where(F.col(_KIND) == 1)
-    return chosen.select(
-        *[F.col(f"{_EVENT}.{c}").alias(c) for c in ev_cols],
-        *[F.col(f"_last.{c}").alias(prefix + c) for c in payload])
+    events_out = [F.col(_KEY).alias(c) if c == event_key else F.col(f"{_EVENT}.{c}").alias(c)
+                  for c in ev_cols]
+    extra = [F.col(BUCKET), F.col(_HOT)] if keep_buckets else []
+    return chosen.select(*events_out, *[F.col(f"_last.{c}").alias(prefix + c) for c in payload],
+                         *extra)
 
 
 def snap_struct_type(snapshots: DataFrame, payload: list[str]):

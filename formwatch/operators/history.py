@@ -116,7 +116,8 @@ def _element(arr: Column, index: Column) -> Column:
 def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
                     lags: int = 0, leads: int = 0, past_moments: bool = False,
                     distinct_on: str | None = None, split: HotSplit = DEFAULT_SPLIT,
-                    prefix: str = "h_", hot: HotEntities | None = None) -> DataFrame:
+                    prefix: str = "h_", hot: HotEntities | None = None,
+                    bucketed: bool = False) -> DataFrame:
     """Add context from each entity's history, ordered by ``order`` (time first).
 
     Adds ``{prefix}seq`` (1-based position), ``{prefix}lag_k`` for k <= ``lags``
@@ -127,11 +128,21 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
     repeated values are copies of one row; they are removed after the shuffle
     that the window needs anyway. Rows with a NULL entity form one history.
     ``hot`` passes hot entities found once upstream (see :func:`find_hot`).
+    With ``bucketed``, ``df`` already carries ``_bucket`` and ``_hot`` assigned
+    from ``hot`` on the same time column (as an as-of join can return them),
+    and keeps that partitioning: the window then reuses it.
     """
-    bucketed, has_hot = assign_buckets(df, entity, order[0], split, hot)
+    if bucketed:
+        if hot is None:
+            raise ValueError("a pre-bucketed frame needs the hot entities it was bucketed with")
+        work, has_hot = df, not hot.empty
+        kept = [c for c in df.columns if c not in (BUCKET, _HOT)]
+    else:
+        work, has_hot = assign_buckets(df, entity, order[0], split, hot)
+        kept = list(df.columns)
     parts = [entity, BUCKET]
     if distinct_on:
-        bucketed = bucketed.repartition(*parts).dropDuplicates([*parts, distinct_on])
+        work = work.repartition(*parts).dropDuplicates([*parts, distinct_on])
     w = Window.partitionBy(*parts).orderBy(*order)
     whole = Window.partitionBy(*parts)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -147,7 +158,7 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
         local["_pc"] = F.count(v).over(before)
         local["_pm"] = F.avg(v).over(before)
         local["_pv"] = F.var_samp(v).over(before)
-    rows = bucketed.withColumns(local)
+    rows = work.withColumns(local)
 
     if has_hot:
         rows = _attach_carry(rows, entity, value, lags, leads, past_moments)
@@ -166,7 +177,7 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
         out[f"{prefix}lead_{k}"] = F.when(r + k <= F.col("_nl"), F.col(f"_lead{k}")).otherwise(carried)
     if past_moments:
         out.update(_combine_moments(has_hot, prefix))
-    helper = [c for c in rows.columns if c.startswith("_") and c not in df.columns]
+    helper = [c for c in rows.columns if c.startswith("_") and c not in kept]
     return rows.withColumns(out).drop(*helper)
 
 

@@ -85,12 +85,14 @@ def hot_players(match_raw: DataFrame, attributes_raw: DataFrame,
 
 def player_match_stats_table(match_raw: DataFrame, attributes_raw: DataFrame,
                              split: HotSplit = DEFAULT_SPLIT,
-                             hot: HotEntities | None = None) -> DataFrame:
+                             hot: HotEntities | None = None,
+                             keep_buckets: bool = False) -> DataFrame:
     """One row per (match, player) with the skills of the snapshot in force that day.
 
     The snapshot used is the player's latest dated on or before the match day,
     the highest id winning a tie; skills come from that snapshot alone and a
-    NULL skill (or no snapshot) takes its default.
+    NULL skill (or no snapshot) takes its default. ``keep_buckets`` keeps the
+    as-of join's history buckets for a following per-player history.
     """
     hot = hot if hot is not None else hot_players(match_raw, attributes_raw, split)
     apps = appearances(match_raw)
@@ -98,11 +100,12 @@ def player_match_stats_table(match_raw: DataFrame, attributes_raw: DataFrame,
     joined = asof_join(apps, snaps, event_key="player_id", event_time="match_date",
                        snap_key="player_api_id", snap_time="snap_day", snap_tie="id",
                        payload=list(SNAPSHOT_SKILLS.values()), split=split, prefix="snap_",
-                       hot=hot)
+                       hot=hot, keep_buckets=keep_buckets)
     skills = {name: F.col("snap_" + src) for name, src in SNAPSHOT_SKILLS.items()}
     stats = joined.select(
         composite_key("match_id", "player_id").alias("id"), "match_id", "player_id",
-        "match_date", "position", *[c.alias(n) for n, c in skills.items()])
+        "match_date", "position", *[c.alias(n) for n, c in skills.items()],
+        *(["_bucket", "_hot"] if keep_buckets else []))
     return with_defaults(stats, SKILL_DEFAULTS)
 
 
@@ -122,7 +125,7 @@ def player_body(player_raw: DataFrame) -> DataFrame:
 
 def performance_table(stats: DataFrame, player_raw: DataFrame, keep: list[str] | None = None,
                       split: HotSplit = DEFAULT_SPLIT,
-                      hot: HotEntities | None = None) -> DataFrame:
+                      hot: HotEntities | None = None, bucketed: bool = False) -> DataFrame:
     """Score each appearance and add running form, decline label, body data and age.
 
     Per player, appearances are ordered by (match_date, match_id). games_played
@@ -130,15 +133,17 @@ def performance_table(stats: DataFrame, player_raw: DataFrame, keep: list[str] |
     appearances, or the row's own score for the first; decline_flag is 1 when
     the score is strictly below the previous appearance's. ``hot`` passes the
     hot players found once from raw rows; without it they are found from
-    ``stats``.
+    ``stats``. ``bucketed`` says ``stats`` still carries the as-of join's
+    buckets for ``hot`` (see :func:`player_match_stats_table`), so the history
+    window reuses that partitioning instead of shuffling again.
     """
     keep = keep or []
     scored = stats.withColumn("performance_score", weighted_score())
     ctx = history_context(scored, "player_id", HISTORY_ORDER, "performance_score",
-                          lags=TRAILING_GAMES, split=split, hot=hot)
+                          lags=TRAILING_GAMES, split=split, hot=hot, bucketed=bucketed)
     earlier = [F.col(f"h_lag_{k}") for k in range(TRAILING_GAMES, 0, -1)]
     form = ctx.select(
-        *stats.columns, "performance_score",
+        *[c for c in stats.columns if not c.startswith("_")], "performance_score",
         decline_flag(F.col("performance_score"), F.col("h_lag_1")).alias("decline_flag"),
         F.coalesce(mean_of(earlier), F.col("performance_score")).alias("rolling_avg_3"),
         F.col("h_seq").alias("games_played"))
@@ -195,14 +200,16 @@ def build_all(raw: dict[str, DataFrame], split: HotSplit = DEFAULT_SPLIT,
     """
     hot = hot if hot is not None else hot_players(raw["match_raw"],
                                                   raw["player_attributes_raw"], split)
-    stats = player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], split, hot)
+    stats = player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], split, hot,
+                                     keep_buckets=True)
     matches = matches_table(raw["match_raw"])
-    perf = performance_table(stats, raw["player_raw"], keep=["position"], split=split, hot=hot)
+    perf = performance_table(stats, raw["player_raw"], keep=["position"], split=split, hot=hot,
+                             bucketed=True)
     base = store(perf) if store else perf
     return {
         "players": players_table(raw["player_raw"]),
         "matches": matches,
-        "player_match_stats": stats,
+        "player_match_stats": stats.drop("_bucket", "_hot"),
         "performance": base.drop("position"),
         "features": features_table(base, matches),
         "hot": hot,
