@@ -34,6 +34,7 @@ CASES = {
     "latest_snapshot": (snapshots.latest_snapshot_per_player,
                         snapshots.LATEST_SNAPSHOT_PER_PLAYER_SQL),
     "rating_previous": (snapshots.rating_previous_value, snapshots.RATING_PREVIOUS_VALUE_SQL),
+    "rating_next": (snapshots.rating_next_value, snapshots.RATING_NEXT_VALUE_SQL),
     "rating_sequence": (snapshots.rating_sequence_number, snapshots.RATING_SEQUENCE_NUMBER_SQL),
     "rating_trailing": (snapshots.rating_trailing_mean, snapshots.RATING_TRAILING_MEAN_SQL),
     "rating_decline": (snapshots.rating_decline_label, snapshots.RATING_DECLINE_LABEL_SQL),
@@ -68,7 +69,7 @@ def test_query_matches_sql(spark, sf001, name):
 ODD_CASES = ["player_match_stats", "performance", "features", "lineup_slots", "next_decline",
              "past_only_profile", "rating_previous", "rating_trailing", "asof_join",
              "validate_raw", "team_match_results", "form_summary", "csv_stage", "mean_impute",
-             "grouped_describe", "history_join", "decline_streaks"]
+             "grouped_describe", "history_join", "decline_streaks", "rating_next"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
