@@ -79,30 +79,22 @@ def snap_struct_type(snapshots: DataFrame, payload: list[str]):
 
 
 def _inherit_last(seen: DataFrame) -> DataFrame:
-    """For hot keys, fill ``_last`` from the last snapshot of earlier buckets."""
-    order_key = F.struct(F.col(_TIME), F.col(_TIE))
-    per_bucket = (seen.where(F.col(_HOT) & (F.col(_KIND) == 0))
-                  .groupBy(_KEY, BUCKET)
-                  .agg(F.max_by(_SNAP, order_key).alias("_bl")))
-    bucket_ids = seen.where(F.col(_HOT)).select(_KEY, BUCKET).distinct()
-    carry = _latest_before(bucket_ids, per_bucket)
+    """For hot keys, fill ``_last`` from the last snapshot of earlier buckets.
+
+    One aggregate over the hot rows gives every (key, bucket) with the last
+    snapshot inside it (NULL for buckets holding only events); a window over
+    that small table carries the latest one forward to later buckets.
+    """
+    is_snap = F.col(_KIND) == 0
+    per_bucket = (seen.where(F.col(_HOT)).groupBy(_KEY, BUCKET)
+                  .agg(F.max_by(F.when(is_snap, F.col(_SNAP)),
+                                F.when(is_snap, F.struct(F.col(_TIME), F.col(_TIE)))).alias("_bl")))
+    earlier = Window.partitionBy(_KEY).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(_KEY, BUCKET, F.last("_bl", ignorenulls=True).over(earlier).alias("_cl"))
     joined = seen.join(carry, on=[_KEY, BUCKET], how="left")
     return joined.withColumn("_last", F.coalesce(F.col("_last"), F.col("_cl"))).drop("_cl")
 
 
-def _latest_before(buckets: DataFrame, per_bucket: DataFrame) -> DataFrame:
-    """For each (key, bucket), the last snapshot of the nearest earlier bucket that has one."""
-    marks = buckets.select(_KEY, BUCKET, F.lit(None).cast(per_bucket.schema["_bl"].dataType).alias("_bl"),
-                           F.lit(1).alias("_m"))
-    snaps = per_bucket.select(_KEY, BUCKET, "_bl", F.lit(0).alias("_m"))
-    w = (Window.partitionBy(_KEY).orderBy(F.col(BUCKET), F.col("_m").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    # Within a bucket the mark sorts before that bucket's own snapshot summary,
-    # so it only sees strictly earlier buckets.
-    both = marks.unionByName(snaps).withColumn("_cl", F.last("_bl", ignorenulls=True).over(w))
-    return both.where(F.col("_m") == 1).select(_KEY, BUCKET, "_cl")
-
-
 def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_time: str,
                   snap_key: str, snap_time: str, snap_tie: str, snap_id: str,
                   split: HotSplit = DEFAULT_SPLIT, hot: HotEntities | None = None) -> DataFrame:
