@@ -142,7 +142,9 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
         kept = list(df.columns)
     parts = [entity, BUCKET]
     if distinct_on:
-        work = work.repartition(*parts).dropDuplicates([*parts, distinct_on])
+        # _hot is a function of the entity; as a key it lets the hot-row filter
+        # of the carry step pass below this deduplication.
+        work = work.repartition(*parts).dropDuplicates([*parts, _HOT, distinct_on])
     w = Window.partitionBy(*parts).orderBy(*order)
     whole = Window.partitionBy(*parts)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -161,7 +163,7 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
     rows = work.withColumns(local)
 
     if has_hot:
-        rows = _attach_carry(rows, entity, value, lags, leads, past_moments)
+        rows = _attach_carry(rows, work, entity, order, value, lags, leads, past_moments)
     else:
         rows = rows.withColumn("_rb", F.lit(0).cast("long"))
 
@@ -181,10 +183,18 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
     return rows.withColumns(out).drop(*helper)
 
 
-def _attach_carry(rows: DataFrame, entity: str, value: str, lags: int, leads: int,
-                  past_moments: bool) -> DataFrame:
-    """Join to each row of a hot entity what its bucket inherits from neighbours."""
+def _attach_carry(rows: DataFrame, work: DataFrame, entity: str, order: list, value: str,
+                  lags: int, leads: int, past_moments: bool) -> DataFrame:
+    """Join to each row of a hot entity what its bucket inherits from neighbours.
+
+    The bucket summaries are computed from the hot rows alone, filtered before
+    any shuffle, so ordinary entities are shuffled only once (for ``rows``).
+    """
     v = F.col(value)
+    local = Window.partitionBy(entity, BUCKET).orderBy(*order)
+    hot_rows = work.where(F.col(_HOT)).withColumns({
+        "_r": F.row_number().over(local),
+        "_nl": F.count(F.lit(1)).over(Window.partitionBy(entity, BUCKET))})
     pair = F.struct(F.col("_r").alias("r"), v.alias("v"))
     aggs = [F.count(F.lit(1)).alias("_bn")]
     if lags:
@@ -196,7 +206,7 @@ def _attach_carry(rows: DataFrame, entity: str, value: str, lags: int, leads: in
     if past_moments:
         aggs += [F.count(v).alias("_bc"), F.avg(v).alias("_bm"),
                  F.coalesce(F.var_samp(v) * (F.count(v) - 1), F.lit(0.0)).alias("_b2")]
-    summary = rows.where(F.col(_HOT)).groupBy(entity, BUCKET).agg(*aggs)
+    summary = hot_rows.groupBy(entity, BUCKET).agg(*aggs)
 
     wb = Window.partitionBy(entity).orderBy(BUCKET)
     earlier = wb.rowsBetween(Window.unboundedPreceding, -1)
