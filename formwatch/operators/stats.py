@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +59,3 @@ def grouped_describe(df: DataFrame, by: str, value: str, exact: bool = True,
     return base.select(by, "count", "mean", "std", "min", quart[0].alias("q25"),
                        quart[1].alias("median"), quart[2].alias("q75"), "max")
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

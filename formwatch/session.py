@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,15 +61,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return work_dir(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def stored(df, name: str):
     """Write ``df`` as Parquet in a fresh shared folder and read it back.
 
