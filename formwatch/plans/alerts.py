@@ -60,3 +60,33 @@ def pre_match_decline_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The alerted appearances: selected players expected to score below their last match."""
     raw = read_all_raw(spark, source_dir)
     return decline_alerts(raw["match_raw"], raw["player_attributes_raw"]).where("alert")
+
+
+PRE_MATCH_DECLINE_ALERTS_SQL = f"""
+WITH apps AS ({T.APPEARANCES_SQL}),
+snaps AS (SELECT DISTINCT * FROM player_attributes_raw),
+ranked AS (
+  SELECT a.match_id, a.player_id, a.match_date, a.position, s.overall_rating, s.finishing,
+         s.shot_power, s.dribbling, s.short_passing, s.long_passing, s.acceleration, s.stamina,
+         row_number() OVER (PARTITION BY a.match_id, a.player_id
+                            ORDER BY s.date DESC NULLS LAST, s.id DESC NULLS LAST) AS rn
+  FROM apps a LEFT JOIN snaps s
+    ON s.player_api_id = a.player_id AND CAST(s.date AS DATE) <= a.match_date - 1),
+expected AS (
+  SELECT match_id, player_id, match_date, position,
+         (2 * COALESCE(overall_rating, 65.0) + 1.5 * COALESCE(finishing, 50.0)
+          + COALESCE(shot_power, 50.0) + 1.5 * COALESCE(dribbling, 50.0)
+          + COALESCE(short_passing, 50.0) + 1.5 * COALESCE(long_passing, 50.0)
+          + COALESCE(acceleration, 50.0) + COALESCE(stamina, 50.0)) / 1000 * 100
+           AS expected_score
+  FROM ranked WHERE rn = 1),
+previous AS (
+  SELECT match_id, player_id,
+         lag(performance_score) OVER (PARTITION BY player_id ORDER BY match_date, match_id)
+           AS previous_score
+  FROM ({T.PERFORMANCE_SQL}))
+SELECT e.match_id, e.match_date, e.player_id, e.position, p.previous_score, e.expected_score,
+       e.expected_score - p.previous_score AS expected_change, true AS alert
+FROM expected e JOIN previous p ON p.match_id = e.match_id AND p.player_id = e.player_id
+WHERE e.expected_score - p.previous_score < 0
+"""

@@ -6,7 +6,7 @@ read whole.
 
 import pytest
 
-from formwatch.plans import analytics, batch, modelling, quality, snapshots, tables
+from formwatch.plans import alerts, analytics, batch, modelling, quality, snapshots, tables
 from tests.frames import check_against_sql, duck
 
 CASES = {
@@ -28,6 +28,7 @@ CASES = {
     "past_only_profile": (analytics.past_only_profile, analytics.PAST_ONLY_PROFILE_SQL),
     "decline_by_age": (analytics.decline_rate_by_age, analytics.DECLINE_RATE_BY_AGE_SQL),
     "decline_streaks": (analytics.decline_streaks, analytics.DECLINE_STREAKS_SQL),
+    "pre_match_alerts": (alerts.pre_match_decline_alerts, alerts.PRE_MATCH_DECLINE_ALERTS_SQL),
     "team_season_form": (analytics.team_season_form, analytics.TEAM_SEASON_FORM_SQL),
     "top_decliners": (analytics.top_decliners, analytics.TOP_DECLINERS_SQL),
     "weighted_score": (snapshots.weighted_score_query, snapshots.WEIGHTED_SCORE_SQL),
@@ -69,7 +70,8 @@ def test_query_matches_sql(spark, sf001, name):
 ODD_CASES = ["player_match_stats", "performance", "features", "lineup_slots", "next_decline",
              "past_only_profile", "rating_previous", "rating_trailing", "asof_join",
              "validate_raw", "team_match_results", "form_summary", "csv_stage", "mean_impute",
-             "grouped_describe", "history_join", "decline_streaks", "rating_next"]
+             "grouped_describe", "history_join", "decline_streaks", "rating_next",
+             "pre_match_alerts"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
