@@ -99,3 +99,14 @@ def test_rebuild_publishes_equal_counts_and_reruns_cleanly(spark, sf0001):
     assert first["performance"] == first["player_match_stats"]
     for name in batch.PUBLISHED_ORDER:
         assert store.read_published(spark, root, name).count() == first[name]
+
+
+def test_export_audit_counts_both_formats(spark, sf0001):
+    audit = {(r.table_name, r.format): (r.rows, r.bytes)
+             for r in batch.export_audit(spark, sf0001).collect()}
+    assert set(audit) == {(t, f) for t in batch.PUBLISHED_ORDER for f in ("parquet", "csv")}
+    for table in batch.PUBLISHED_ORDER:
+        assert audit[(table, "parquet")][0] == audit[(table, "csv")][0] > 0
+        assert audit[(table, "parquet")][1] > 0 and audit[(table, "csv")][1] > 0
+    assert audit[("performance", "parquet")][0] == audit[("player_match_stats", "parquet")][0]
+    assert audit[("players", "csv")][0] == read_raw(spark, sf0001, "player_raw").count()
