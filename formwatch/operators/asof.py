@@ -110,10 +110,15 @@ def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, ev
     """
     from formwatch.operators.history import history_context
 
-    numbered = history_context(
+    from formwatch.session import stored
+
+    # Numbered once and stored: both the as-of positions and the pair lookup
+    # read it, so the snapshots are shuffled and windowed a single time.
+    numbered = stored(history_context(
         snapshots.where(F.col(snap_key).isNotNull() & F.col(snap_time).isNotNull())
-        .select(snap_key, snap_time, snap_tie, snap_id),
-        snap_key, [snap_time, snap_tie], snap_id, split=split, prefix="_p_", hot=hot)
+        .select(*dict.fromkeys([snap_key, snap_time, snap_tie, snap_id])),
+        snap_key, [snap_time, snap_tie], snap_id, split=split, prefix="_p_", hot=hot),
+        "snapshot_positions")
     positioned = asof_join(events, numbered.withColumnRenamed("_p_seq", "_pos"),
                            event_key=event_key, event_time=event_time, snap_key=snap_key,
                            snap_time=snap_time, snap_tie=snap_tie, payload=["_pos"], split=split,
