@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -41,15 +42,20 @@ def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
-class _State:
-    __slots__ = ("threads", "moves", "final")
+class _State(dict):
+    """Maps a byte to the next state and the tokens written on the way."""
 
-    def __init__(self, threads: tuple):
-        self.threads = threads
-        self.moves: dict[int, tuple[_State, tuple[int, ...]]] = {}
+    __slots__ = ("threads", "final", "_extend")
+
+    def __init__(self, threads: tuple, extend):
+        self.threads, self._extend = threads, extend
         # The thread without a started token holds what is left to write at the end.
         self.final = next(pending for begun, _, pending in threads if not begun)
 
+    def __missing__(self, byte: int) -> tuple[_State, tuple[int, ...]]:
+        move = self[byte] = self._extend(self, byte)
+        return move
+
 
 class MergeTransducer:
     """Encodes pieces of bytes; ``ranks`` must hold every single byte.
@@ -67,7 +73,7 @@ class MergeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        self._start = _State(((b"", -1, ()),))
+        self._start = _State(((b"", -1, ()),), self._extend)
         self._states = {self._start.threads: self._start}
 
     def _merged(self, piece: bytes, stop: int = 1) -> list[int]:
@@ -130,14 +136,13 @@ class MergeTransducer:
             self._reset()
         target = self._states.get(key)
         if target is None:
-            target = self._states[key] = _State(key)
-        move = state.moves[byte] = (target, written[:n])
-        return move
+            target = self._states[key] = _State(key, self._extend)
+        return target, written[:n]
 
     def encode(self, piece: bytes) -> list[int]:
         state, out = self._start, []
         for byte in piece:
-            state, written = state.moves.get(byte) or self._extend(state, byte)
+            state, written = state[byte]
             if written:
                 out += written
         out += state.final
@@ -205,6 +210,8 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     ranks = read_ranks(docs.sparkSession, rank_file)
 
     def start():
+        # The machine holds many small objects that stay; look through them rarely.
+        gc.set_threshold(200_000, 20, 20)
         encoder = _once(("encode", hash(ranks.value)),
                         lambda: Encoder(parse_ranks(ranks.value.splitlines())))
         return lambda texts: [[encoder.encode((t or b"").decode()) for t in texts]]
