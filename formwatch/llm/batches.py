@@ -34,8 +34,8 @@ def add_columns(df: DataFrame, source: str, fields: dict[str, tuple[T.DataType,
     """Append columns that Python code computes from one column.
 
     ``start`` runs once per task and returns the function that turns a list of
-    values of ``source`` into one list per new column. Strings arrive as UTF-8
-    bytes. Other columns pass through; one with a new column's name is replaced.
+    values of ``source`` into one list or Arrow array per new column. Strings
+    arrive as UTF-8 bytes and lists as an Arrow array. Other columns pass through; one with a new column's name is replaced.
     """
     kept = [f for f in df.schema.fields if f.name not in fields]
     schema = T.StructType(kept + [T.StructField(n, t[0]) for n, t in fields.items()])
@@ -52,9 +52,10 @@ def add_columns(df: DataFrame, source: str, fields: dict[str, tuple[T.DataType,
                 values = part.column(at)
                 if pa.types.is_string(values.type):
                     values = values.cast(pa.binary())
-                made = compute(values.to_pylist())
+                made = compute(values if pa.types.is_list(values.type) else values.to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in positions]
-                    + [pa.array(v, t) for v, t in zip(made, arrow_types, strict=True)], names)
+                    + [v if isinstance(v, pa.Array) else pa.array(v, t)
+                       for v, t in zip(made, arrow_types, strict=True)], names)
 
     return df.mapInArrow(run, schema)

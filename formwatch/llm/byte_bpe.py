@@ -15,9 +15,10 @@ import base64
 import codecs
 import gc
 import os
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from formwatch.llm.batches import add_columns, read_table
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 150_000
+MAX_STATES = 250_000
 MAX_CACHED_PIECES = 300_000
 CACHED_PIECE_LENGTH = 64
 
@@ -67,7 +68,8 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self._ranks = ranks
         self._bytes = {rank: token for token, rank in ranks.items()}
-        self._open = {token[:n] for token in ranks for n in range(1, len(token))}
+        # States share these objects, which keeps them small.
+        self._open = {b: b for b in {t[:n] for t in ranks for n in range(1, len(t))}}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._max_states = max_states
         self._reset()
@@ -122,8 +124,9 @@ class MergeTransducer:
                 rank = self._ranks.get(token)
                 if rank is not None and self._follows(last, rank):
                     complete = (b"", rank, (*pending, rank))
-            if token in self._open:
-                threads.append((token, last, pending))
+            begun = self._open.get(token)
+            if begun is not None:
+                threads.append((begun, last, pending))
         threads.append(complete)
         written, n = complete[2], 0
         if len(threads) == 1:
@@ -150,13 +153,13 @@ class MergeTransducer:
 
 
 class _Pieces(dict):
-    """The ids of short pieces, worked out when first asked for."""
+    """The ids of short pieces as packed integers, worked out when first asked for."""
 
     def __init__(self, transducer: MergeTransducer):
         self._encode = transducer.encode
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = self._encode(piece.encode())
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self._encode(piece.encode())).tobytes()
         if len(piece) <= CACHED_PIECE_LENGTH:
             if len(self) >= MAX_CACHED_PIECES:
                 self.clear()
@@ -171,21 +174,37 @@ class Encoder:
         self._pieces = _Pieces(MergeTransducer(ranks))
         self._split = regex.compile(SPLIT_PATTERN)
 
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split.findall(text))))
+    def encode(self, text: str) -> np.ndarray:
+        packed = b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
+        return np.frombuffer(packed, dtype=np.int32)
 
 
-def decode_stream(ids: Iterable[Iterable[int]], tokens: dict[int, bytes]) -> Iterator[str]:
-    """Decode ids that arrive in parts.
+class Decoder:
+    """Looks up the bytes of many ids at once."""
 
-    A token may end inside a character, so an incremental UTF-8 decoder holds
-    back unfinished bytes until the next part. Bytes that are not UTF-8 become
-    the replacement character.
-    """
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    for part in ids:
-        yield decoder.decode(b"".join(map(tokens.__getitem__, part)))
-    yield decoder.decode(b"", final=True)
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        self._lengths = np.zeros(max(tokens) + 1, dtype=np.int64)
+        self._lengths[list(tokens)] = [len(t) for t in tokens.values()]
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), dtype=np.uint8)
+
+    def to_bytes(self, ids: np.ndarray) -> bytes:
+        lengths = self._lengths[ids]
+        shift = self._starts[ids] - (np.cumsum(lengths) - lengths)
+        return self._bytes[np.repeat(shift, lengths) + np.arange(lengths.sum())].tobytes()
+
+    def stream(self, parts: Iterable[np.ndarray]) -> Iterator[str]:
+        """Decode ids that arrive in parts.
+
+        A token may end inside a character, so an incremental UTF-8 decoder holds
+        back unfinished bytes until the next part. Bytes that are not UTF-8 become
+        the replacement character.
+        """
+        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+        for part in parts:
+            yield decoder.decode(self.to_bytes(part))
+        yield decoder.decode(b"", final=True)
 
 
 def read_ranks(spark: SparkSession, path: str):
@@ -214,7 +233,12 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
         gc.set_threshold(200_000, 20, 20)
         encoder = _once(("encode", hash(ranks.value)),
                         lambda: Encoder(parse_ranks(ranks.value.splitlines())))
-        return lambda texts: [[encoder.encode((t or b"").decode()) for t in texts]]
+
+        def encode(texts):
+            ids = [encoder.encode((t or b"").decode()) for t in texts]
+            ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
+        return encode
 
     return add_columns(docs, text_col, {
         "token_ids": (T.ArrayType(T.IntegerType()), pa.list_(pa.int32()))}, start)
@@ -226,13 +250,16 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "token_ids",
     ranks = read_ranks(encoded.sparkSession, rank_file)
 
     def start():
-        tokens = {rank: token for token, rank in parse_ranks(ranks.value.splitlines()).items()}
+        decoder = Decoder(parse_ranks(ranks.value.splitlines()))
 
         def decode(ids):
-            ids = ids or []
             parts = (ids[i:i + part_ids] for i in range(0, len(ids), part_ids))
-            return "".join(decode_stream(parts, tokens))
-        return lambda rows: [[decode(ids) for ids in rows]]
+            return "".join(decoder.stream(parts))
+
+        def compute(rows):
+            none = np.zeros(0, dtype=np.int32)
+            return [[decode(r.values.to_numpy() if r.is_valid else none) for r in rows]]
+        return compute
 
     return add_columns(encoded, ids_col, {"decoded": (T.StringType(), pa.string())}, start)
 
