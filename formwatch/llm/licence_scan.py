@@ -37,7 +37,9 @@ PHRASES = {
     "non commercial": "noncommercial",
 }
 WORD = re.compile(r"[^\W_]+")
-COPYRIGHT_LINE = re.compile(r"(?i)[\W_]*(?:copyright\b(?!\s+(?:holder|owner))|\(c\)|©|all rights reserved\b)")
+# A line that names a holder or a year, not one that speaks of copyright.
+COPYRIGHT_LINE = re.compile(
+    r"(?i)[\W_]*(?:copyright\b.*(?:\(c\)|©|\b\d{4}\b)|\(c\)\s|©|all rights reserved\b)")
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,

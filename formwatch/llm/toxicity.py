@@ -70,33 +70,44 @@ class Model:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, share: float, features: int = FEATURES,
-        steps: int = 150, rate: float = 0.03, decay: float = 1e-3) -> Model:
+        steps: int = 200, decay: float = 1e-3) -> Model:
     """Fit the scaled logistic regression; ``share`` is the true share of label 1."""
     prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if len(np.unique(labels)) < 2:
         return Model(np.zeros(features, dtype=np.float32), prior)
     lengths = np.array([len(r) for r in rows])
-    column, row = np.concatenate(rows), np.repeat(np.arange(len(rows)), lengths)
+    column, row = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
     toxic = labels[row] == 1
     with_it = np.bincount(column[toxic], minlength=features) + 1.0
     without = np.bincount(column[~toxic], minlength=features) + 1.0
     scale = np.log(with_it / with_it.sum()) - np.log(without / without.sum())
-    keep = (with_it + without)[column] >= 5     # seen in three texts or more
-    used, column = np.unique(column[keep], return_inverse=True)
-    row, scale = row[keep], scale[used]
-    value = scale[column]
-    weights, bias = np.zeros(len(used)), 0.0
-    mean, spread, bias_mean, bias_spread = np.zeros(len(used)), np.zeros(len(used)), 0.0, 0.0
-    for step in range(1, steps + 1):
-        odds = bias + np.bincount(row, weights[column] * value, minlength=len(labels))
+    often = with_it + without >= 5              # seen in three texts or more
+    used, keep = np.flatnonzero(often), often[column]
+    place = np.cumsum(often, dtype=np.int32) - 1
+    column, row, scale = place[column[keep]], row[keep], scale[used]
+    value = scale[column].astype(np.float32)
+
+    def forward(w):
+        return np.bincount(row, w[column] * value, minlength=len(labels))
+
+    def back(error):
+        return np.bincount(column, error[row] * value, minlength=len(used))
+
+    # The largest curvature, found by power iteration, sets the step length.
+    probe, curve = np.abs(scale) + 1e-9, 1.0
+    for _ in range(8):
+        probe /= np.linalg.norm(probe)
+        probe = back(forward(probe)) / len(labels)
+        curve = np.linalg.norm(probe)
+    rate = 1 / (0.3 * (curve + 1) + decay)
+    weights = ahead = np.zeros(len(used))
+    bias = 0.0
+    for step in range(steps):
+        odds = bias + forward(ahead)
         error = (1 / (1 + np.exp(-np.clip(odds, -50, 50))) - labels) / len(labels)
-        slope = np.bincount(column, error[row] * value, minlength=len(used)) + decay * weights
-        mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope ** 2
-        bias_mean = 0.9 * bias_mean + 0.1 * error.sum()
-        bias_spread = 0.99 * bias_spread + 0.01 * error.sum() ** 2
-        a, b = 1 - 0.9 ** step, 1 - 0.99 ** step
-        weights -= rate * (mean / a) / (np.sqrt(spread / b) + 1e-4)
-        bias -= rate * (bias_mean / a) / (np.sqrt(bias_spread / b) + 1e-4)
+        new = ahead - rate * (back(error) + decay * ahead)
+        ahead, weights = new + step / (step + 3) * (new - weights), new
+        bias -= error.sum()
     whole = np.zeros(features, dtype=np.float32)
     whole[used] = weights * scale
     sampled = labels.mean()
