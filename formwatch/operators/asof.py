@@ -35,7 +35,8 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
     """Every event row with ``payload`` columns of its as-of snapshot.
 
     Backward and inclusive: the snapshot with the latest ``snap_time`` on or
-    before ``event_time``, the highest ``snap_tie`` winning among equal times.
+    before ``event_time``, the highest ``snap_tie`` winning among equal times;
+    a struct column breaks ties by its fields in turn.
     Event rows are all kept; payload columns are NULL when no snapshot
     qualifies, including for NULL keys and NULL times. The payload is taken
     from the chosen snapshot as a whole, so a NULL in it stays NULL rather than
@@ -51,12 +52,12 @@ def asof_join(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_
     snap_struct = F.struct(*[F.col(c).alias(c) for c in payload])
     ev = events.select(
         F.col(event_key).alias(_KEY), F.col(event_time).alias(_TIME),
-        F.lit(1).alias(_KIND), F.lit(None).cast("long").alias(_TIE),
+        F.lit(1).alias(_KIND), F.lit(None).cast(snapshots.schema[snap_tie].dataType).alias(_TIE),
         F.struct(*[F.col(c) for c in ev_cols]).alias(_EVENT),
         F.lit(None).cast(snap_struct_type(snapshots, payload)).alias(_SNAP))
     sn = (snapshots.where(F.col(snap_key).isNotNull() & F.col(snap_time).isNotNull())
           .select(F.col(snap_key).alias(_KEY), F.col(snap_time).alias(_TIME),
-                  F.lit(0).alias(_KIND), F.col(snap_tie).cast("long").alias(_TIE),
+                  F.lit(0).alias(_KIND), F.col(snap_tie).alias(_TIE),
                   F.lit(None).cast(events.select(F.struct(*[F.col(c) for c in ev_cols])).schema[0].dataType).alias(_EVENT),
                   snap_struct.alias(_SNAP)))
     both, has_hot = assign_buckets(ev.unionByName(sn), _KEY, _TIME, split, hot)

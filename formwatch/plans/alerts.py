@@ -40,7 +40,7 @@ def decline_alerts(match_raw: DataFrame, attributes_raw: DataFrame,
                               split=split, hot=hot)
     eve = apps.withColumn("eve", F.date_sub("match_date", 1))
     known = asof_join(eve, snaps, event_key="player_id", event_time="eve",
-                      snap_key="player_api_id", snap_time="snap_day", snap_tie="id",
+                      snap_key="player_api_id", snap_time="snap_day", snap_tie="snap_order",
                       payload=list(T.SNAPSHOT_SKILLS.values()), split=split, prefix="k_",
                       hot=hot)
     expected = with_defaults(known.select(

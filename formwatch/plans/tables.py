@@ -59,8 +59,9 @@ def matches_table(match_raw: DataFrame) -> DataFrame:
 
 
 def snapshot_days(attributes_raw: DataFrame, columns: list[str]) -> DataFrame:
-    """Snapshots with their day, id and the requested skill columns."""
-    return attributes_raw.select("player_api_id", day_of("date").alias("snap_day"), "id", *columns)
+    """Snapshots with their day, their order within it and the requested skill columns."""
+    return attributes_raw.select("player_api_id", day_of("date").alias("snap_day"),
+                                 F.struct("date", "id").alias("snap_order"), *columns)
 
 
 def player_activity(match_raw: DataFrame, attributes_raw: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def player_match_stats_table(match_raw: DataFrame, attributes_raw: DataFrame,
     apps = appearances(match_raw)
     snaps = snapshot_days(attributes_raw, list(SNAPSHOT_SKILLS.values()))
     joined = asof_join(apps, snaps, event_key="player_id", event_time="match_date",
-                       snap_key="player_api_id", snap_time="snap_day", snap_tie="id",
+                       snap_key="player_api_id", snap_time="snap_day", snap_tie="snap_order",
                        payload=list(SNAPSHOT_SKILLS.values()), split=split, prefix="snap_",
                        hot=hot, keep_buckets=keep_buckets)
     skills = {name: F.col("snap_" + src) for name, src in SNAPSHOT_SKILLS.items()}

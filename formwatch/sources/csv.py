@@ -67,10 +67,12 @@ def whole_number(text: Column, name: str) -> Column:
     fails the job with a message naming the column.
     """
     parsed = text.try_cast("double")
-    bad = text.isNotNull() & (parsed.isNull() | (parsed != F.floor(parsed)))
+    # Digits are read as such, since a double cannot hold every long.
+    digits = F.regexp_extract(text, r"^\s*([+-]?\d+)(?:\.0*)?\s*$", 1).try_cast("long")
+    bad = text.isNotNull() & digits.isNull() & (parsed.isNull() | (parsed != F.floor(parsed)))
     return F.when(bad, F.raise_error(F.concat(
         F.lit(f"column {name} holds a value that is not a whole number: "), text))
-    ).otherwise(parsed.cast("long"))
+    ).otherwise(F.coalesce(digits, parsed.try_cast("long")))
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,

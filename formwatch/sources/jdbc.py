@@ -18,9 +18,10 @@ def read_partitioned(spark: SparkSession, url: str, table: str, column: str,
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds",
         properties=props).first()
-    if bounds is None or bounds["lo"] is None:
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    # By position, as some databases return the names in capitals.
+    lo, hi = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=max(hi, lo + 1),
                            numPartitions=num_partitions, properties=props)
 

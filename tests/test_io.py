@@ -110,3 +110,26 @@ def test_export_audit_counts_both_formats(spark, sf0001):
         assert audit[(table, "parquet")][1] > 0 and audit[(table, "csv")][1] > 0
     assert audit[("performance", "parquet")][0] == audit[("player_match_stats", "parquet")][0]
     assert audit[("players", "csv")][0] == read_raw(spark, sf0001, "player_raw").count()
+
+
+def test_whole_numbers_beyond_double_precision(spark):
+    from pyspark.sql import functions as F
+
+    from formwatch.sources.csv import whole_number
+    rows = spark.createDataFrame([("9007199254740993",), ("9007199254740993.0",), ("7.0",), ("1e3",), (None,)], "t string")
+    read = [r[0] for r in rows.select(whole_number(F.col("t"), "t")).collect()]
+    assert read == [9007199254740993, 9007199254740993, 7, 1000, None]
+
+
+def test_partitioned_read_takes_bounds_by_position():
+    from types import SimpleNamespace
+
+    from formwatch.sources.jdbc import read_partitioned
+    calls = []
+
+    def jdbc(url, table, **options):
+        calls.append(options)
+        return SimpleNamespace(first=lambda: (3, 90))
+    spark = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
+    read_partitioned(spark, "url", "t", "id", 4)
+    assert (calls[1]["lowerBound"], calls[1]["upperBound"]) == (3, 90)

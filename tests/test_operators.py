@@ -199,3 +199,13 @@ def test_fold_summary_and_best(spark):
                                   "model string, auc double, ordinal int")
     best = {r.model: r.is_best for r in pick_best(cands).collect()}
     assert best == {"a": False, "b": True, "c": False}
+
+
+def test_latest_time_of_a_day_wins_over_a_higher_id(spark):
+    snaps = spark.sql("""
+        SELECT 1L AS player, DATE'2015-01-01' AS day, struct(moment, id) AS turn, id
+        FROM VALUES (TIMESTAMP'2015-01-01 06:00:00', 9L), (TIMESTAMP'2015-01-01 18:00:00', 3L) AS t(moment, id)""")
+    matches = spark.sql("SELECT 1L AS player, DATE'2015-01-01' AS match_day")
+    joined = asof_join(matches, snaps, event_key="player", event_time="match_day", snap_key="player",
+                       snap_time="day", snap_tie="turn", payload=["id"])
+    assert [r["id"] for r in joined.collect()] == [3]
