@@ -75,23 +75,28 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, share: float, features: int
     prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if len(np.unique(labels)) < 2:
         return Model(np.zeros(features, dtype=np.float32), prior)
-    lengths = np.array([len(r) for r in rows])
-    column, row = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
+    column = np.concatenate(rows)
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     toxic = labels[row] == 1
     with_it = np.bincount(column[toxic], minlength=features) + 1.0
     without = np.bincount(column[~toxic], minlength=features) + 1.0
     scale = np.log(with_it / with_it.sum()) - np.log(without / without.sum())
-    often = with_it + without >= 5              # seen in three texts or more
-    used, keep = np.flatnonzero(often), often[column]
-    place = np.cumsum(often, dtype=np.int32) - 1
-    column, row, scale = place[column[keep]], row[keep], scale[used]
-    value = scale[column].astype(np.float32)
+    # Left out: n-grams seen in fewer than three texts, and those whose ratio is
+    # within one standard error of even, which say nothing about the label.
+    telling = (with_it + without >= 5) & (np.abs(scale) > np.sqrt(1 / with_it + 1 / without))
+    used, keep = np.flatnonzero(telling), telling[column]
+    if not len(used):
+        return Model(np.zeros(features, dtype=np.float32), prior)
+    column, row, scale = (np.cumsum(telling) - 1)[column[keep]], row[keep], scale[used]
+    # The texts of each n-gram, one n-gram after another.
+    texts = row[np.argsort(column, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(column))[:-1]])
 
     def forward(w):
-        return np.bincount(row, w[column] * value, minlength=len(labels))
+        return np.bincount(row, (w * scale)[column], minlength=len(labels))
 
     def back(error):
-        return np.bincount(column, error[row] * value, minlength=len(used))
+        return np.add.reduceat(error[texts], starts) * scale
 
     # The largest curvature, found by power iteration, sets the step length.
     probe, curve = np.abs(scale) + 1e-9, 1.0
