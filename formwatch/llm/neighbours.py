@@ -72,7 +72,8 @@ def _search(pivots: dict[int, np.ndarray], k: int, share: float, least: int, pla
             ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
             asked = np.stack(queries["vector"].to_numpy())
             count = min(len(ids), max(least, k + 1, math.ceil(share * len(ids))))
-            index = BlockIndex(vectors, pivots[int(key[0])], places)
+            # A length too rare for the sample is ordered by vectors of its own block.
+            index = BlockIndex(vectors, pivots.get(int(key[0]), vectors[:PIVOTS]), places)
             for query_id, query, near in zip(queries["vec_id"].tolist(), asked,
                                              index.candidates(asked, count), strict=True):
                 near = near[ids[near] != query_id]
@@ -104,10 +105,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "ve
             .withColumn("length", F.size("vector")))
     total, asked = good.agg(F.count("*"), F.coalesce(F.sum(F.col("asked").cast("long")), F.lit(0))).first()
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
-    lengths = [r["length"] for r in good.select("length").distinct().limit(1000).collect()]
-    by_length = {n: np.array([r["vector"] for r in sample if r["length"] == n]) for n in lengths}
-    missing = [n for n in lengths if not len(by_length[n])]
-    by_length |= {n: np.ones((1, n)) for n in missing}
+    by_length = {n: np.array([r["vector"] for r in sample if r["length"] == n])
+                 for n in {r["length"] for r in sample}}
     row_blocks, query_blocks = max(1, math.ceil(total / block)), max(1, math.ceil(asked / block))
 
     def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:

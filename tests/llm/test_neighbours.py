@@ -34,3 +34,12 @@ def test_odd_vectors(spark):
     found = neighbours.nearest(df, F.col("vec_id") % 100 == 0).collect()
     assert [(r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found] == [(0, 1, 5, pytest.approx(1.0))]
     assert neighbours.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_lengths_outside_the_pivot_sample(spark):
+    rnd = np.random.default_rng(8)
+    rows = {i: v.tolist() for i, v in enumerate(rnd.normal(size=(600, 8)))}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    other = df.selectExpr("vec_id + 1000 as vec_id", "slice(embedding, 1, 1 + int(vec_id % 7)) as embedding")
+    found = neighbours.nearest(df.union(other), F.col("vec_id") % 100 == 0, pivots=2).collect()
+    assert {r["query_id"] for r in found} == set(range(0, 600, 100)) | set(range(1000, 1600, 100))
