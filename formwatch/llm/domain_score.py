@@ -3,111 +3,124 @@
 Both models are interpolated bigram models of the same form over one shared
 vocabulary. A document's score is its mean loss per word under the target model
 minus that under the background model: the lower, the more it reads like the
-target. Counts of all documents go into one hashed table whose size is a
-parameter, so the models can be sent to every executor whatever the corpus size.
+target. Every distinct word and pair of the collection keeps a counter of its
+own. Documents are dealt into blocks; a block counts its own words, the counts of
+all blocks are added up by word, and each block gets back the sums of those words
+that it holds. No task and no broadcast ever holds the whole model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formwatch.llm.batches import SLICE_ROWS, add_columns, read_table
+from formwatch.llm.batches import SLICE_ROWS, read_table
 from formwatch.llm.word_hashes import FACTOR, hash_words, mix_bits
+from formwatch.session import stored
 
-SLOTS = 1 << 21             # counters for words, and as many for word pairs
+BLOCK_BYTES = 16 << 20      # text scored together
 BIGRAM_SHARE = 0.7
 
 
-def slots_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The counters of a text's words and of its neighbouring pairs."""
-    single = (words % np.uint64(SLOTS)).astype(np.int64)
-    pairs = mix_bits(words[:-1] * FACTOR + words[1:]) % np.uint64(SLOTS)
-    return single, pairs.astype(np.int64) + SLOTS
+def grams_of(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a text's words (even) and of its neighbouring pairs (odd)."""
+    one = np.uint64(1)
+    pairs = mix_bits(words[:-1] * FACTOR + words[1:])
+    return (words & ~one).view(np.int64), (pairs | one).view(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Count words and pairs of ``text``, apart for rows where ``in_target`` is true.
+def _hashed(texts: pa.ChunkedArray):
+    """The word hashes of each text, a bounded number of texts at a time."""
+    for first in range(0, len(texts), SLICE_ROWS):
+        part = texts.slice(first, SLICE_ROWS).cast(pa.binary()).to_pylist()
+        yield from hash_words([t and t.lower() for t in part])
 
-    Returns (slot, everywhere, target), one row per counter in use. Each task
-    adds up its own rows first.
+
+def _count_block(table: pa.Table) -> pa.Table:
+    """Count the words and pairs of one block, in all texts and in target texts."""
+    in_target = table["in_target"].to_numpy().astype(bool)
+    grams, own = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=bool)]
+    for words, target in zip(_hashed(table["text"]), in_target, strict=True):
+        for keys in grams_of(words):
+            grams.append(keys)
+            own.append(np.full(len(keys), target))
+    keys, place = np.unique(np.concatenate(grams), return_inverse=True)
+    return pa.table({
+        "block": np.full(len(keys), table["block"][0].as_py(), dtype=np.int64), "gram": keys,
+        "everywhere": np.bincount(place, minlength=len(keys)),
+        "target": np.bincount(place[np.concatenate(own)], minlength=len(keys))})
+
+
+def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Mean negative log probability per word, one for each model; 0 for no words.
+
+    ``single`` and ``pairs`` hold a row of counts per model, for the words of a
+    text and its pairs; ``totals`` is each model's number of words plus the size
+    of the vocabulary.
     """
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 2 * SLOTS), dtype=np.int64)
-        for batch in stream:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(first, SLICE_ROWS)
-                hashed = hash_words([t and t.lower() for t in part.column(0).to_pylist()])
-                for words, target in zip(hashed, part.column(1).to_pylist(), strict=True):
-                    for slots in slots_of(words):
-                        np.add.at(counts[0], slots, 1)
-                        if target:
-                            np.add.at(counts[1], slots, 1)
-        used = np.flatnonzero(counts[0])
-        for first in range(0, len(used), 1 << 16):
-            at = used[first:first + (1 << 16)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at.astype(np.int32)), pa.array(counts[0][at]), pa.array(counts[1][at])],
-                ["slot", "everywhere", "target"])
-
-    partial = (texts.select(F.col("text").cast("binary"), F.coalesce("in_target", F.lit(False)))
-               .mapInArrow(run, "slot int, everywhere long, target long"))
-    return partial.groupBy("slot").agg(F.sum("everywhere").alias("everywhere"),
-                                       F.sum("target").alias("target"))
-
-
-class PairModel:
-    """Interpolated bigram model over a hashed count table."""
-
-    def __init__(self, counts: np.ndarray, vocabulary: int):
-        self._counts = counts
-        self._total = float(counts[:SLOTS].sum()) + vocabulary
-
-    def loss(self, single: np.ndarray, pairs: np.ndarray) -> float:
-        """Mean negative log probability per word; 0 for no words."""
-        if not len(single):
-            return 0.0
-        chance = (self._counts[single] + 1.0) / self._total
-        before = self._counts[single[:-1]]
-        # A hashed pair may share its counter, so its share is held at 1.
-        follows = np.minimum(self._counts[pairs] / np.maximum(before, 1), 1.0)
-        chance[1:] = np.where(before > 0, BIGRAM_SHARE * follows + (1 - BIGRAM_SHARE) * chance[1:],
-                              chance[1:])
-        return float(-np.log(chance).mean())
-
-
-def score_against(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFrame:
+    if not single.shape[1]:
+        return np.zeros(len(totals))
+    chance = (single + 1.0) / totals[:, None]
+    before = single[:, :-1]
+    follows = pairs / np.maximum(before, 1)
+    chance[:, 1:] = np.where(before > 0, BIGRAM_SHARE * follows + (1 - BIGRAM_SHARE) * chance[:, 1:],
+                             chance[:, 1:])
+    return -np.log(chance).mean(axis=1)
+
+
+def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "doc_id",
+                text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_words``, ``target_loss``, ``background_loss`` and their ``difference``.
 
-    A text without words scores 0 throughout.
+    The target model counts the texts where ``target_col`` is true, the
+    background model all texts. NULL and empty texts score 0 throughout. Columns
+    with the names of new ones are replaced; one row comes back for each row.
     """
-    table = counts.toArrow()
-    both = np.zeros((2, 2 * SLOTS), dtype=np.float32)
-    for i, name in enumerate(("everywhere", "target")):
-        both[i][table["slot"].to_numpy()] = table[name].to_numpy()
-    held = docs.sparkSession.sparkContext.broadcast(both)
-
-    def start():
-        vocabulary = int(np.count_nonzero(held.value[0][:SLOTS]))
-        background, target = (PairModel(c, vocabulary) for c in held.value)
-
-        def score(texts):
-            rows = []
-            for words in hash_words([t and t.lower() for t in texts]):
-                slots = slots_of(words)
-                near, far = target.loss(*slots), background.loss(*slots)
-                rows.append((len(words), near, far, near - far))
-            return [list(column) for column in zip(*rows, strict=True)]
-        return score
-    number = (T.DoubleType(), pa.float64())
-    return add_columns(docs, text_col, {
-        "n_words": (T.LongType(), pa.int64()), "target_loss": number,
-        "background_loss": number, "difference": number}, start)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    blocks = max(1, math.ceil(size / block_bytes))
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)))
+    counts = stored(
+        dealt.select(F.col("__block").alias("block"), F.col(text_col).alias("text"),
+                     F.coalesce(target_col, F.lit(False)).alias("in_target"))
+        .groupBy("block").applyInArrow(_count_block, "block long, gram long, everywhere long, target long"),
+        "word-counts")
+    words = (counts.where("gram % 2 = 0").groupBy("gram")
+             .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")))
+    vocabulary, everywhere, target = words.agg(
+        F.count("*"), F.coalesce(F.sum("everywhere"), F.lit(0)),
+        F.coalesce(F.sum("target"), F.lit(0))).first()
+    totals = np.array([everywhere, target], dtype=np.float64) + vocabulary
+    same = W.partitionBy("gram")
+    sums = counts.select(F.col("block").alias("__block"), "gram", F.sum("everywhere").over(same).alias("everywhere"),
+                         F.sum("target").over(same).alias("target"))
+
+    new = {"n_words": T.LongType(), "target_loss": T.DoubleType(), "background_loss": T.DoubleType(),
+           "difference": T.DoubleType()}
+    kept = [f for f in docs.schema.fields if f.name not in new]
+    names = [f.name for f in kept]
+
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        keys = known["gram"].to_numpy()
+        order = np.argsort(keys)
+        keys = keys[order]
+        table = np.stack([known[c].to_numpy()[order] for c in ("everywhere", "target")])
+        lengths, losses = [], []
+        for hashes in _hashed(rows[text_col]):
+            single, pairs = (table[:, np.searchsorted(keys, g)] for g in grams_of(hashes))
+            lengths.append(len(hashes))
+            losses.append(mean_losses(single, pairs, totals))
+        background, near = np.array(losses, dtype=np.float64).reshape(-1, 2).T
+        return pa.table([*(rows[n] for n in names), pa.array(lengths, pa.int64()), pa.array(near),
+                         pa.array(background), pa.array(near - background)], names=[*names, *new])
+
+    schema = T.StructType(kept + [T.StructField(n, t) for n, t in new.items()])
+    return dealt.groupBy("__block").cogroup(sums.groupBy("__block")).applyInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,4 +128,4 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     good = (read_table(spark, source_dir, "labels").where("quality = 1")
             .select("doc_id", F.lit(True).alias("in_target")).distinct())
-    return score_against(docs, count_words(docs.join(good, "doc_id", "left"))).drop("text")
+    return score_texts(docs.join(good, "doc_id", "left")).drop("text", "in_target")

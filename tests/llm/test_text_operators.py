@@ -1,5 +1,6 @@
 """Each text operator against a plain version, on small rows that include odd ones."""
 
+import math
 import os
 import random
 import re
@@ -164,17 +165,37 @@ def test_licences(spark, nothing):
     assert licence_scan.find_licences(nothing, known).count() == 0
 
 
-def test_language_models_prefer_their_own_text(spark, nothing):
-    texts = [(i, t, i % 2 == 0) for i, t in enumerate(["red green blue"] * 20 + ["one two three"] * 20)]
-    near = spark.createDataFrame([(i, t, i < 20) for i, t, _ in texts], "doc_id long, text string, in_target boolean")
-    counts = domain_score.count_words(near)
-    assert counts.agg(F.sum("everywhere"), F.sum("target")).first()[:] == (200, 100)
-    odd = spark.createDataFrame([(1, "red green blue"), (2, "one two three"), (3, None), (4, "")],
-                                "doc_id long, text string")
-    score = {r["doc_id"]: r["difference"] for r in domain_score.score_against(odd, counts).collect()}
-    assert score[1] < 0 < score[2] and score[3] == score[4] == 0
-    assert domain_score.score_against(nothing, domain_score.count_words(
-        nothing.withColumn("in_target", F.lit(True)))).count() == 0
+def losses_by_hand(texts):
+    """Target minus background loss of (text, in_target) pairs, counted plainly."""
+    split = [(words((t or "").lower()), own) for t, own in texts]
+    vocabulary = len({w for ws, _ in split for w in ws})
+
+    def losses(chosen):
+        single = Counter(w for ws in chosen for w in ws)
+        pairs = Counter(p for ws in chosen for p in zip(ws, ws[1:]))
+        total = sum(single.values()) + vocabulary
+        for ws, _ in split:
+            loss = 0.0
+            for before, word in zip([None, *ws], ws):
+                chance = (single[word] + 1) / total
+                if single[before]:
+                    chance = 0.7 * pairs[before, word] / single[before] + 0.3 * chance
+                loss -= math.log(chance)
+            yield loss / max(1, len(ws))
+    both = losses([ws for ws, own in split if own]), losses([ws for ws, _ in split])
+    return [a - b for a, b in zip(*both)]
+
+
+def test_language_model_losses(docs, nothing):
+    target = docs.withColumn("in_target", F.col("doc_id") % 3 == 0).withColumn("difference", F.lit("clash"))
+    rows = target.collect()
+    expected = losses_by_hand([(r["text"], r["in_target"]) for r in rows])
+    for size in (1 << 30, 500):     # one block, then several
+        found = domain_score.score_texts(target, block_bytes=size).collect()
+        assert (sorted((r["doc_id"], round(r["difference"], 9) + 0.0) for r in found)
+                == sorted((r["doc_id"], round(x, 9) + 0.0) for r, x in zip(rows, expected)))
+        assert {r["source"] for r in found} == {"a", "b", None}
+    assert domain_score.score_texts(nothing.withColumn("in_target", F.lit(True))).count() == 0
 
 
 def test_toxicity_on_held_out_texts(spark, nothing):
