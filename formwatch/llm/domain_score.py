@@ -4,27 +4,28 @@ Both models are interpolated bigram models of the same form over one shared
 vocabulary. A document's score is its mean loss per word under the target model
 minus that under the background model: the lower, the more it reads like the
 target. Every distinct word and pair of the collection keeps a counter of its
-own. Documents are dealt into blocks; a block counts its own words, the counts of
-all blocks are added up by word, and each block gets back the sums of those words
-that it holds. No task and no broadcast ever holds the whole model.
+own. Documents are dealt into blocks; a block counts its own words and sends the
+counts on by ranges of word keys. Each range adds up what all blocks sent and
+answers every block in the order in which it asked. No task and no broadcast ever
+holds the whole model.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formwatch.llm.batches import SLICE_ROWS, read_table
 from formwatch.llm.word_hashes import FACTOR, hash_words, mix_bits
-from formwatch.session import stored
 
-BLOCK_BYTES = 16 << 20      # text scored together
+BLOCK_BYTES = 32 << 20      # text scored together
 BIGRAM_SHARE = 0.7
 
 
@@ -42,19 +43,56 @@ def _hashed(texts: pa.ChunkedArray):
         yield from hash_words([t and t.lower() for t in part])
 
 
-def _count_block(table: pa.Table) -> pa.Table:
-    """Count the words and pairs of one block, in all texts and in target texts."""
-    in_target = table["in_target"].to_numpy().astype(bool)
-    grams, own = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=bool)]
-    for words, target in zip(_hashed(table["text"]), in_target, strict=True):
-        for keys in grams_of(words):
-            grams.append(keys)
-            own.append(np.full(len(keys), target))
-    keys, place = np.unique(np.concatenate(grams), return_inverse=True)
+def _distinct(hashed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and pairs of many texts in ascending order, and their counts."""
+    keys = [k for words in hashed for k in grams_of(words)]
+    return np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *keys]), return_counts=True)
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
+                                    pa.array(values))
+
+
+def _ask(table: pa.Table, text_col: str, target_col: str, ranges: int) -> pa.Table:
+    """The counts of one block, a row for each range of keys."""
+    hashed = list(_hashed(table[text_col]))
+    keys, everywhere = _distinct(hashed)
+    own, count = _distinct([w for w, t in zip(hashed, table[target_col].to_pylist(), strict=True) if t])
+    target = np.zeros(len(keys), dtype=np.int32)
+    target[np.searchsorted(keys, own)] = count
+    lengths = np.bincount((((keys >> 32) + (1 << 31)) * ranges) >> 32, minlength=ranges)
     return pa.table({
-        "block": np.full(len(keys), table["block"][0].as_py(), dtype=np.int64), "gram": keys,
-        "everywhere": np.bincount(place, minlength=len(keys)),
-        "target": np.bincount(place[np.concatenate(own)], minlength=len(keys))})
+        "block": np.full(ranges, table["__block"][0].as_py(), dtype=np.int64), "range": np.arange(ranges),
+        "grams": _lists(keys, lengths), "everywhere": _lists(everywhere.astype(np.int32), lengths),
+        "target": _lists(target, lengths)})
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Add up one range of keys over all blocks; every block's counts become the sums."""
+    lengths = pc.list_value_length(table["grams"]).to_numpy()
+    grams = pc.list_flatten(table["grams"]).to_numpy()
+    place = np.searchsorted(np.unique(grams), grams)
+    sums = {c: np.bincount(place, pc.list_flatten(table[c]).to_numpy()).astype(np.int64)[place]
+            for c in ("everywhere", "target")}
+    return pa.table({"__block": table["block"], "range": table["range"],
+                     **{c: _lists(v, lengths) for c, v in sums.items()}})
+
+
+def _count_words(texts: DataFrame) -> tuple[int, int, int]:
+    """The number of distinct words, of all words and of words in target texts."""
+    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in stream:
+            hashed = list(_hashed(pa.chunked_array([batch.column(0)])))
+            own = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), [len(w) for w in hashed])
+            words, place = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *hashed])
+                                     & ~np.uint64(1), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words))),
+                 pa.array(np.bincount(place[own], minlength=len(words)))], ["word", "everywhere", "target"])
+    return (texts.mapInArrow(run, "word long, everywhere long, target long").groupBy("word")
+            .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
+            .agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("everywhere", "target")]).first())
 
 
 def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -84,21 +122,17 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)))
-    counts = stored(
-        dealt.select(F.col("__block").alias("block"), F.col(text_col).alias("text"),
-                     F.coalesce(target_col, F.lit(False)).alias("in_target"))
-        .groupBy("block").applyInArrow(_count_block, "block long, gram long, everywhere long, target long"),
-        "word-counts")
-    words = (counts.where("gram % 2 = 0").groupBy("gram")
-             .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")))
-    vocabulary, everywhere, target = words.agg(
-        F.count("*"), F.coalesce(F.sum("everywhere"), F.lit(0)),
-        F.coalesce(F.sum("target"), F.lit(0))).first()
-    totals = np.array([everywhere, target], dtype=np.float64) + vocabulary
-    same = W.partitionBy("gram")
-    sums = counts.select(F.col("block").alias("__block"), "gram", F.sum("everywhere").over(same).alias("everywhere"),
-                         F.sum("target").over(same).alias("target"))
+    is_target = F.coalesce(target_col, F.lit(False))
+    vocabulary, *words = _count_words(docs.select(text_col, is_target))
+    totals = np.array(words, dtype=np.float64) + vocabulary
+    # Both uses below share one shuffle of the texts.
+    dealt = docs.withColumns({"__block": F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)),
+                              "__target": is_target})
+    asked = dealt.groupBy("__block").applyInArrow(
+        lambda table: _ask(table, text_col, "__target", 2 * blocks),
+        "block long, range long, grams array<long>, everywhere array<int>, target array<int>")
+    answers = asked.groupBy("range").applyInArrow(
+        _answer, "__block long, range long, everywhere array<long>, target array<long>")
 
     new = {"n_words": T.LongType(), "target_loss": T.DoubleType(), "background_loss": T.DoubleType(),
            "difference": T.DoubleType()}
@@ -106,12 +140,12 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
     names = [f.name for f in kept]
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
-        keys = known["gram"].to_numpy()
-        order = np.argsort(keys)
-        keys = keys[order]
-        table = np.stack([known[c].to_numpy()[order] for c in ("everywhere", "target")])
+        known = known.sort_by("range")
+        table = np.stack([pc.list_flatten(known[c]).to_numpy() for c in ("everywhere", "target")])
+        hashed = list(_hashed(rows[text_col]))
+        keys = _distinct(hashed)[0]
         lengths, losses = [], []
-        for hashes in _hashed(rows[text_col]):
+        for hashes in hashed:
             single, pairs = (table[:, np.searchsorted(keys, g)] for g in grams_of(hashes))
             lengths.append(len(hashes))
             losses.append(mean_losses(single, pairs, totals))
@@ -120,7 +154,7 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
                          pa.array(background), pa.array(near - background)], names=[*names, *new])
 
     schema = T.StructType(kept + [T.StructField(n, t) for n, t in new.items()])
-    return dealt.groupBy("__block").cogroup(sums.groupBy("__block")).applyInArrow(score, schema)
+    return dealt.groupBy("__block").cogroup(answers.groupBy("__block")).applyInArrow(score, schema)
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
