@@ -219,11 +219,15 @@ def _attach_carry(rows: DataFrame, work: DataFrame, entity: str, order: list, va
         heads = F.flatten(F.collect_list("_bh").over(wb.rowsBetween(1, leads)))
         carry["_head"] = F.slice(heads, 1, leads)
     if past_moments:
+        # Means are taken from a value near them, so that squares stay small
+        # and an even history has no deviation.
+        near = F.min("_bm").over(Window.partitionBy(entity))
         n = F.sum("_bc").over(earlier)
-        s = F.sum(F.col("_bc") * F.col("_bm")).over(earlier)
-        mean = s / n
-        m2 = (F.sum("_b2").over(earlier)
-              + F.sum(F.col("_bc") * F.col("_bm") * F.col("_bm")).over(earlier) - n * mean * mean)
+        off = F.col("_bm") - F.col("_near")
+        shift = F.sum(F.col("_bc") * off).over(earlier) / n
+        m2 = (F.sum("_b2").over(earlier) + F.sum(F.col("_bc") * off * off).over(earlier)
+              - n * shift * shift)
+        summary, mean = summary.withColumn("_near", near), F.col("_near") + shift
         carry.update({"_cc": F.coalesce(n, F.lit(0)).cast("long"), "_cm": mean,
                       "_c2": F.greatest(m2, F.lit(0.0))})
     carried = summary.select(entity, BUCKET, *[c.alias(k) for k, c in carry.items()])

@@ -209,3 +209,13 @@ def test_latest_time_of_a_day_wins_over_a_higher_id(spark):
     joined = asof_join(matches, snaps, event_key="player", event_time="match_day", snap_key="player",
                        snap_time="day", snap_tie="turn", payload=["id"])
     assert [r["id"] for r in joined.collect()] == [3]
+
+
+@pytest.mark.parametrize("split", [HotSplit(), TINY])
+def test_even_history_has_no_deviation(spark, split):
+    rows = [(7, D(2020, 1, 1) + dt.timedelta(days=i), 63.7) for i in range(300)]
+    df = spark.createDataFrame(rows, "player long, day date, value double")
+    out = history_context(df, "player", ["day"], "value", past_moments=True, split=split).collect()
+    assert sum(r["h_past_sd"] is None for r in out) == 2
+    assert all(r["h_past_sd"] <= 1e-12 for r in out if r["h_past_sd"] is not None)
+    assert all(r["h_past_mean"] == pytest.approx(63.7) for r in out if r["h_past_count"])
