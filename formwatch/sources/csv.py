@@ -3,11 +3,14 @@
 Spark's default CSV options trim outer spaces and read an empty string back as
 NULL. These options keep text byte for byte (spaces, tabs, quotes, commas, line
 breaks, Unicode) and write NULL as the conventional ``\\N`` marker so that an
-empty string stays distinct from a missing value.
+empty string stays distinct from a missing value. A text that equals the marker
+gets one more backslash in the file, which reading removes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -41,13 +44,28 @@ READ_OPTIONS = {
 }
 
 
+def _change_texts(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Apply ``change`` to the values of text columns that match ``pattern``."""
+    return df.select([
+        F.when(F.col(f.name).rlike(pattern), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def _escape_marker(df: DataFrame) -> DataFrame:
+    return _change_texts(df, r"\A\\+N\z", lambda text: F.concat(F.lit("\\"), text))
+
+
+def _unescape_marker(df: DataFrame) -> DataFrame:
+    return _change_texts(df, r"\A\\{2,}N\z", lambda text: F.substr(text, F.lit(2)))
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV with a header into a new folder.
 
     To replace a table's CSV, write a new version and commit it (see
     :mod:`formwatch.sources.tables`) rather than deleting the old files.
     """
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    _escape_marker(df).write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -57,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     names, so a file whose columns are in another order is still read right,
     and a malformed value fails the read instead of becoming NULL.
     """
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return _unescape_marker(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
 
 
 def whole_number(text: Column, name: str) -> Column:
@@ -95,7 +113,11 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
     text_schema = StructType([
         wanted[n] if n in wanted and n not in float_ids else StructField(n, StringType(), True)
         for n in header])
-    raw = spark.read.options(**options).schema(text_schema).csv(path)
+    # Only texts can hold line breaks; without them a large file is read in parts.
+    has_text = any(isinstance(f.dataType, StringType) and f.name not in float_ids for f in text_schema)
+    raw = spark.read.options(**options).option("multiLine", has_text).schema(text_schema).csv(path)
+    if null_value == NULL_MARKER:
+        raw = _unescape_marker(raw)
     return raw.select([
         (whole_number(F.col(f.name), f.name) if f.name in float_ids else F.col(f.name))
         .cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -133,3 +133,12 @@ def test_partitioned_read_takes_bounds_by_position():
     spark = SimpleNamespace(read=SimpleNamespace(jdbc=jdbc))
     read_partitioned(spark, "url", "t", "id", 4)
     assert (calls[1]["lowerBound"], calls[1]["upperBound"]) == (3, 90)
+
+
+def test_csv_keeps_texts_that_look_like_the_null_marker(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "\\N\n", "N", "\\", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    write_csv(df, str(tmp_path / "texts"))
+    for back in (read_csv(spark, str(tmp_path / "texts"), df.schema),
+                 read_csv_by_header(spark, str(tmp_path / "texts"), df.schema)):
+        assert [r["text"] for r in back.orderBy("id").collect()] == texts
