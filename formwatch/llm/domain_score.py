@@ -145,10 +145,17 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
         hashed = list(_hashed(rows[text_col]))
         keys = _distinct(hashed)[0]
         lengths, losses = [], []
-        for hashes in hashed:
-            single, pairs = (table[:, np.searchsorted(keys, g)] for g in grams_of(hashes))
-            lengths.append(len(hashes))
-            losses.append(mean_losses(single, pairs, totals))
+        for first in range(0, len(hashed), SLICE_ROWS):
+            part = hashed[first:first + SLICE_ROWS]
+            # Looking up sorted keys, each once, spares most of the memory's waiting time.
+            asked_for, place = np.unique(np.concatenate([k for w in part for k in grams_of(w)]),
+                                         return_inverse=True)
+            counts, done = table[:, np.searchsorted(keys, asked_for)], 0
+            for n in map(len, part):
+                own = counts[:, place[done:done + n + max(n - 1, 0)]]
+                done += own.shape[1]
+                lengths.append(n)
+                losses.append(mean_losses(own[:, :n], own[:, n:], totals))
         background, near = np.array(losses, dtype=np.float64).reshape(-1, 2).T
         return pa.table([*(rows[n] for n in names), pa.array(lengths, pa.int64()), pa.array(near),
                          pa.array(background), pa.array(near - background)], names=[*names, *new])
