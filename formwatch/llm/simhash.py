@@ -138,8 +138,12 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group, once."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(first["doc_id"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep one document of each group.
+
+    Rows are told apart by id and text, so different texts under one id, or
+    without an id, are judged one by one. Exact repeats of a row count once.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_col="__row")
+    first = groups.where("__row = component_id").select("__row")
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
