@@ -13,7 +13,6 @@ holds the whole model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -49,50 +48,57 @@ def _distinct(hashed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *keys]), return_counts=True)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                                    pa.array(values))
+def pack(values: np.ndarray) -> bytes:
+    """Unsigned numbers as planes: all lowest bytes, then all second ones, and so on.
 
+    Empty high planes are left out. Planes compress far better than numbers do.
+    """
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, dtype=np.uint8)[1:].reshape(data[0], -1)
+    values = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    values[:, :data[0]] = planes.T
+    return values.view("<u8").ravel()
 
-def _ask(table: pa.Table, text_col: str, target_col: str, ranges: int) -> pa.Table:
-    """The counts of one block, a row for each range of keys."""
-    hashed = list(_hashed(table[text_col]))
+
+def _ask(texts: pa.Table, near: pa.Table, id_col: str, text_col: str, ranges: int) -> pa.Table:
+    """The counts of one block, a row for each range of keys; keys as steps from one to the next."""
+    hashed = list(_hashed(texts[text_col]))
     keys, everywhere = _distinct(hashed)
-    own, count = _distinct([w for w, t in zip(hashed, table[target_col].to_pylist(), strict=True) if t])
-    target = np.zeros(len(keys), dtype=np.int32)
+    is_target = pc.is_in(texts[id_col], near["target_id"].combine_chunks()).to_pylist()
+    own, count = _distinct([w for w, t in zip(hashed, is_target, strict=True) if t])
+    target = np.zeros(len(keys), dtype=np.int64)
     target[np.searchsorted(keys, own)] = count
-    lengths = np.bincount((((keys >> 32) + (1 << 31)) * ranges) >> 32, minlength=ranges)
+    ends = np.cumsum(np.bincount((((keys >> 32) + (1 << 31)) * ranges) >> 32, minlength=ranges))[:-1]
     return pa.table({
-        "block": np.full(ranges, table["__block"][0].as_py(), dtype=np.int64), "range": np.arange(ranges),
-        "grams": _lists(keys, lengths), "everywhere": _lists(everywhere.astype(np.int32), lengths),
-        "target": _lists(target, lengths)})
+        "block": np.full(ranges, texts["__block"][0].as_py(), dtype=np.int64), "range": np.arange(ranges),
+        "grams": [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys.view(np.uint64), ends)],
+        "everywhere": [pack(c) for c in np.split(everywhere, ends)],
+        "target": [pack(c) for c in np.split(target, ends)]})
 
 
 def _answer(table: pa.Table) -> pa.Table:
-    """Add up one range of keys over all blocks; every block's counts become the sums."""
-    lengths = pc.list_value_length(table["grams"]).to_numpy()
-    grams = pc.list_flatten(table["grams"]).to_numpy()
-    place = np.searchsorted(np.unique(grams), grams)
-    sums = {c: np.bincount(place, pc.list_flatten(table[c]).to_numpy()).astype(np.int64)[place]
-            for c in ("everywhere", "target")}
-    return pa.table({"__block": table["block"], "range": table["range"],
-                     **{c: _lists(v, lengths) for c, v in sums.items()}})
-
-
-def _count_words(texts: DataFrame) -> tuple[int, int, int]:
-    """The number of distinct words, of all words and of words in target texts."""
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            hashed = list(_hashed(pa.chunked_array([batch.column(0)])))
-            own = np.repeat(batch.column(1).to_numpy(zero_copy_only=False).astype(bool), [len(w) for w in hashed])
-            words, place = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *hashed])
-                                     & ~np.uint64(1), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words))),
-                 pa.array(np.bincount(place[own], minlength=len(words)))], ["word", "everywhere", "target"])
-    return (texts.mapInArrow(run, "word long, everywhere long, target long").groupBy("word")
-            .agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target"))
-            .agg(F.count("*"), *[F.coalesce(F.sum(c), F.lit(0)) for c in ("everywhere", "target")]).first())
+    """Add up one range of keys over all blocks; every block's counts become the sums.
+
+    Each answer also carries the range's number of distinct words, of all words
+    and of words in target texts.
+    """
+    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table["grams"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    grams = np.concatenate(keys)
+    known = np.unique(grams)
+    place, is_word = np.searchsorted(known, grams), known & np.uint64(1) == 0
+    answers = {"__block": table["block"], "range": table["range"]}
+    totals = [int(is_word.sum())]
+    for name in ("everywhere", "target"):
+        counts = np.concatenate([unpack(c) for c in table[name].to_pylist()])
+        sums = np.bincount(place, counts, minlength=len(known)).astype(np.int64)
+        totals.append(int(sums[is_word].sum()))
+        answers[name] = [pack(part) for part in np.split(sums[place], ends)]
+    return pa.table({**answers, "totals": [totals] * len(keys)})
 
 
 def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -112,27 +118,26 @@ def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np
     return -np.log(chance).mean(axis=1)
 
 
-def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "doc_id",
-                text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_words``, ``target_loss``, ``background_loss`` and their ``difference``.
 
-    The target model counts the texts where ``target_col`` is true, the
-    background model all texts. NULL and empty texts score 0 throughout. Columns
-    with the names of new ones are replaced; one row comes back for each row.
+    The target model counts the texts whose id is in ``targets``, the background
+    model all texts. NULL and empty texts score 0 throughout; a NULL id is never
+    a target. Columns with the names of new ones are replaced; one row comes back
+    for each row.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
-    is_target = F.coalesce(target_col, F.lit(False))
-    vocabulary, *words = _count_words(docs.select(text_col, is_target))
-    totals = np.array(words, dtype=np.float64) + vocabulary
-    # Both uses below share one shuffle of the texts.
-    dealt = docs.withColumns({"__block": F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)),
-                              "__target": is_target})
-    asked = dealt.groupBy("__block").applyInArrow(
-        lambda table: _ask(table, text_col, "__target", 2 * blocks),
-        "block long, range long, grams array<long>, everywhere array<int>, target array<int>")
+    # Both uses below share one shuffle of the texts. Only ids are joined to the targets.
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)))
+    near = (dealt.select(F.col("__block").alias("near_block"), F.col(id_col).alias("target_id"))
+            .join(targets.select(F.col(id_col).alias("target_id")).distinct(), "target_id").distinct())
+    asked = dealt.groupBy("__block").cogroup(near.groupBy("near_block")).applyInArrow(
+        lambda texts, ids: _ask(texts, ids, id_col, text_col, 2 * blocks),
+        "block long, range long, grams binary, everywhere binary, target binary")
     answers = asked.groupBy("range").applyInArrow(
-        _answer, "__block long, range long, everywhere array<long>, target array<long>")
+        _answer, "__block long, range long, everywhere binary, target binary, totals array<long>")
 
     new = {"n_words": T.LongType(), "target_loss": T.DoubleType(), "background_loss": T.DoubleType(),
            "difference": T.DoubleType()}
@@ -141,7 +146,10 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         known = known.sort_by("range")
-        table = np.stack([pc.list_flatten(known[c]).to_numpy() for c in ("everywhere", "target")])
+        table = np.stack([np.concatenate([unpack(c) for c in known[name].to_pylist()])
+                          for name in ("everywhere", "target")])
+        vocabulary, *words = np.sum(known["totals"].to_pylist(), axis=0)
+        totals = np.array(words, dtype=np.float64) + vocabulary
         hashed = list(_hashed(rows[text_col]))
         keys = _distinct(hashed)[0]
         lengths, losses = [], []
@@ -167,6 +175,5 @@ def score_texts(docs: DataFrame, target_col: str = "in_target", id_col: str = "d
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much every document reads like those labelled as good."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
-    good = (read_table(spark, source_dir, "labels").where("quality = 1")
-            .select("doc_id", F.lit(True).alias("in_target")).distinct())
-    return score_texts(docs.join(good, "doc_id", "left")).drop("text", "in_target")
+    good = read_table(spark, source_dir, "labels").where("quality = 1")
+    return score_texts(docs, good).drop("text")

@@ -93,6 +93,18 @@ def test_fingerprints_and_groups(docs, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_one_of_each_group_stays(spark):
+    """Different texts stay, whether their ids are missing or shared."""
+    base = [f"w{i}" for i in range(300)]
+    rows = [(None, " ".join(base)), (None, "an entirely different text"), (3, " ".join(base)),
+            (4, "two texts"), (4, "under one id"), (4, "under one id"), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("clash"))
+    kept = simhash.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted({t or "" for _, t in rows})
+    assert simhash.keep_one_of_each(spark, docs.limit(0), "").count() == 0
+
+
 def test_every_close_pair_is_linked(spark):
     rnd = random.Random(3)
     values = {0}
@@ -187,15 +199,16 @@ def losses_by_hand(texts):
 
 
 def test_language_model_losses(docs, nothing):
-    target = docs.withColumn("in_target", F.col("doc_id") % 3 == 0).withColumn("difference", F.lit("clash"))
-    rows = target.collect()
-    expected = losses_by_hand([(r["text"], r["in_target"]) for r in rows])
+    clashing = docs.withColumn("difference", F.lit("clash"))
+    targets = docs.where("doc_id % 3 = 0").select("doc_id")
+    rows = docs.collect()
+    expected = losses_by_hand([(r["text"], r["doc_id"] % 3 == 0) for r in rows])
     for size in (1 << 30, 500):     # one block, then several
-        found = domain_score.score_texts(target, block_bytes=size).collect()
+        found = domain_score.score_texts(clashing, targets, block_bytes=size).collect()
         assert (sorted((r["doc_id"], round(r["difference"], 9) + 0.0) for r in found)
                 == sorted((r["doc_id"], round(x, 9) + 0.0) for r, x in zip(rows, expected)))
         assert {r["source"] for r in found} == {"a", "b", None}
-    assert domain_score.score_texts(nothing.withColumn("in_target", F.lit(True))).count() == 0
+    assert domain_score.score_texts(nothing, targets).count() == 0
 
 
 def test_toxicity_on_held_out_texts(spark, nothing):
