@@ -1,13 +1,16 @@
 """Toxicity scores from character n-grams with naive Bayes feature scales.
 
-The classifier is linear over the distinct character n-grams of a text, hashed
-into a fixed number of features. Each feature is scaled by the log ratio of its
-frequencies in toxic and in harmless texts, then a logistic regression is fitted
-on the scaled features of a bounded, balanced sample of labelled texts.
+The classifier is linear over the character n-grams of a text and the longer
+beginnings of its words, hashed into a fixed number of features. A feature grows
+with the logarithm of how often it occurs, since an insult that is also part of
+harmless words shows by its repeats. Each feature is scaled by the log ratio of
+its frequencies in toxic and in harmless texts, then a logistic regression is
+fitted on the scaled features of a bounded, balanced sample of labelled texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,27 +22,43 @@ from pyspark.sql import types as T
 from formwatch.llm.batches import add_columns, read_table
 
 SIZES = (3, 4, 5)           # characters per n-gram
+STARTS = (4, 5, 6, 7, 8)    # characters from the first one of a word
 FEATURES = 1 << 20
 SAMPLE_PER_CLASS = 1500     # labelled texts that the model is fitted on
 CHARS_AT_ONCE = 1 << 20
+LEVELS = 1 << 11            # steps of a feature's amount, packed below its number
+STEP = 0.0125               # width of a step; the last one stands for e^25 occurrences
 
 
 class Grams:
-    """The distinct hashed n-grams of a text; scratch memory is reused."""
+    """The hashed n-grams and word beginnings of a text; scratch memory is reused."""
 
-    def __init__(self, sizes=SIZES, features: int = FEATURES):
-        self._sizes, self._features = sizes, features
+    def __init__(self, sizes=SIZES, starts=STARTS, features: int = FEATURES):
+        self._sizes, self._starts, self._features = sizes, starts, features
         self._last = np.zeros(features, dtype=np.int64)
-
-    def _hashed(self, chars: np.ndarray):
-        for size in self._sizes:
-            if len(chars) < size:
-                continue
-            value = np.full(len(chars) - size + 1, size, dtype=np.uint32)
-            for k in range(size):
-                value = value * np.uint32(0x9E3779B1) + chars[k:len(chars) - size + 1 + k]
-                value ^= value >> np.uint32(15)
-            yield (value % np.uint32(self._features)).astype(np.int64)
+        self._count = np.zeros(features, dtype=np.int64)
+
+    def _hashed(self, letters: Iterable[np.ndarray], n: int, seed: int) -> np.ndarray:
+        """Hash ``n`` n-grams, given their first characters, their second ones and so on."""
+        value = np.full(n, seed, dtype=np.uint32)
+        for letter in letters:
+            value = value * np.uint32(0x9E3779B1) + letter
+            value ^= value >> np.uint32(15)
+        return (value % np.uint32(self._features)).astype(np.int64)
+
+    def _slots(self, chars: np.ndarray) -> Iterator[np.ndarray]:
+        blank = (chars == 32) | ((chars >= 9) & (chars <= 13))
+        begins = ~blank
+        begins[1:] &= blank[:-1]
+        for first in range(0, len(chars), CHARS_AT_ONCE):
+            for size in self._sizes:
+                end = min(first + CHARS_AT_ONCE, len(chars) - size + 1)
+                if end > first:
+                    yield self._hashed((chars[first + k:end + k] for k in range(size)), end - first, size)
+            words = first + np.flatnonzero(begins[first:first + CHARS_AT_ONCE])
+            for size in self._starts:
+                at = words[words <= len(chars) - size]
+                yield self._hashed((chars[at + k] for k in range(size)), len(at), 100 + size)
 
     def _distinct(self, slots: np.ndarray) -> np.ndarray:
         """Each slot once: the place where it stands last."""
@@ -48,24 +67,34 @@ class Grams:
         return slots[self._last[slots] == order]
 
     def of(self, text: bytes | None) -> np.ndarray:
+        """The distinct features and how often each occurs, packed for ``unpacked``."""
         chars = np.frombuffer((text or b"").decode().lower().encode("utf-32-le", "surrogatepass"),
                               dtype=np.uint32)
-        found = []
-        for first in range(0, max(len(chars), 1), CHARS_AT_ONCE):
-            part = chars[first:first + CHARS_AT_ONCE + max(self._sizes) - 1]
-            found += [self._distinct(slots) for slots in self._hashed(part)]
-        return self._distinct(np.concatenate(found)) if found else np.zeros(0, dtype=np.int64)
+        found = [np.zeros(0, dtype=np.int64)]
+        for slots in self._slots(chars):
+            np.add.at(self._count, slots, 1)
+            found.append(self._distinct(slots))
+        slots = self._distinct(np.concatenate(found))
+        counts = self._count[slots]
+        self._count[slots] = 0
+        return (slots * LEVELS + np.rint(np.log(counts) / STEP).astype(np.int64)).astype(np.int32)
+
+
+def unpacked(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each feature, and 1 plus the logarithm of how often it occurs."""
+    return grams // LEVELS, 1 + grams % LEVELS * STEP
 
 
 @dataclass(frozen=True)
 class Model:
-    """The log odds of a text are ``bias`` plus the weights of its n-grams."""
+    """The log odds of a text are ``bias`` plus its features times their weights."""
 
     weights: np.ndarray
     bias: float
 
     def score(self, grams: np.ndarray) -> float:
-        odds = self.bias + float(self.weights[grams].sum())
+        slots, amounts = unpacked(grams)
+        odds = self.bias + float((self.weights[slots] * amounts).sum())
         return float(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
 
 
@@ -75,28 +104,32 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, share: float, features: int
     prior = float(np.log(max(share, 1e-6) / max(1 - share, 1e-6)))
     if len(np.unique(labels)) < 2:
         return Model(np.zeros(features, dtype=np.float32), prior)
-    column = np.concatenate(rows)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    toxic = labels[row] == 1
-    with_it = np.bincount(column[toxic], minlength=features) + 1.0
-    without = np.bincount(column[~toxic], minlength=features) + 1.0
-    scale = np.log(with_it / with_it.sum()) - np.log(without / without.sum())
-    # Left out: n-grams seen in fewer than three texts, and those whose ratio is
-    # within one standard error of even, which say nothing about the label.
-    telling = (with_it + without >= 5) & (np.abs(scale) > np.sqrt(1 / with_it + 1 / without))
-    used, keep = np.flatnonzero(telling), telling[column]
+    texts, total = np.ones((2, features)), np.ones((2, features))
+    for grams, label in zip(rows, labels.astype(int), strict=True):
+        slots, amounts = unpacked(grams)
+        texts[label, slots] += 1
+        total[label, slots] += amounts
+
+    def ratio(harmless, toxic):
+        return np.log(toxic / toxic.sum()) - np.log(harmless / harmless.sum())
+    # Left out: features seen in fewer than three texts, and those whose ratio of
+    # texts is within one standard error of even, which say nothing about the label.
+    telling = (texts.sum(axis=0) >= 5) & (np.abs(ratio(*texts)) > np.sqrt((1 / texts).sum(axis=0)))
+    used = np.flatnonzero(telling)
     if not len(used):
         return Model(np.zeros(features, dtype=np.float32), prior)
-    column, row, scale = (np.cumsum(telling) - 1)[column[keep]], row[keep], scale[used]
-    # The texts of each n-gram, one n-gram after another.
-    texts = row[np.argsort(column, kind="stable")]
-    starts = np.concatenate([[0], np.cumsum(np.bincount(column))[:-1]])
+    scale, place = ratio(*total)[used], np.cumsum(telling) - 1
+    kept = [grams[telling[grams // LEVELS]] for grams in rows]
+    row = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
+    slots, amounts = unpacked(np.concatenate(kept))
+    column = place[slots]
+    value = amounts * scale[column]
 
     def forward(w):
-        return np.bincount(row, (w * scale)[column], minlength=len(labels))
+        return np.bincount(row, w[column] * value, minlength=len(labels))
 
     def back(error):
-        return np.add.reduceat(error[texts], starts) * scale
+        return np.bincount(column, error[row] * value, minlength=len(used))
 
     # The largest curvature, found by power iteration, sets the step length.
     probe, curve = np.abs(scale) + 1e-9, 1.0

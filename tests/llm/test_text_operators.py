@@ -214,10 +214,13 @@ def test_language_model_losses(docs, nothing):
 def test_toxicity_on_held_out_texts(spark, nothing):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    rows = toxicity.score_documents(spark, folder).join(labels, "doc_id").where("held_out").collect()
-    # Some labels have no trace in the text, so not every toxic one can be found.
-    flagged = {k: [r["predicted"] for r in rows if r["toxic"] == k] for k in (0, 1)}
-    assert sum(flagged[0]) <= 0.005 * len(flagged[0])
-    assert sum(flagged[1]) >= 0.5 * len(flagged[1])
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    rows = (toxicity.score_documents(spark, folder).join(labels, "doc_id").join(languages, "doc_id")
+            .where("held_out").collect())
+    harmless = [r["predicted"] for r in rows if r["toxic"] == 0]
+    assert sum(harmless) <= 0.005 * len(harmless)
+    for lang in ("en", "fr", "de", "es"):
+        toxic = [r["predicted"] for r in rows if r["toxic"] == 1 and r["lang"] == lang]
+        assert sum(toxic) >= 0.75 * len(toxic) > 0
     model = toxicity.train(nothing, labels.limit(0))
     assert toxicity.score_texts(nothing, model).count() == 0
