@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ EQUIVALENTS = {
     "authorisation": "authorization",
     "authorised": "authorized",
     "merchantibility": "merchantability",
+    "https": "http",
 }
 PHRASES = {
     "sub license": "sublicense",
@@ -39,7 +42,7 @@ PHRASES = {
 WORD = re.compile(r"[^\W_]+")
 # A line that names a holder or a year, not one that speaks of copyright.
 COPYRIGHT_LINE = re.compile(
-    r"(?i)[\W_]*(?:copyright\b.*(?:\(c\)|©|\b\d{4}\b)|\(c\)\s|©|all rights reserved\b)")
+    r"(?i)[\W_]*(?:copyright\b.*(?:\(c\)|©|\b\d{4}\b|\byyyy\b)|\(c\)\s|©|all rights reserved\b)")
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
 and associated documentation files (the "Software"), to deal in the Software without restriction,
@@ -61,7 +64,13 @@ DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN AC
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
-# Licence texts and one-line notices by SPDX identifier.
+# Entire texts, named by SPDX identifier and, after "_", by version of the wording.
+TEXTS = Path(__file__).with_name("licences")
+# Many copies stop here and leave out how to apply the licence.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
+# Short licence texts and one-line notices by SPDX identifier.
 KNOWN = (
     ("MIT", MIT),
     ("MIT", "MIT License " + MIT),
@@ -98,9 +107,22 @@ def digests(text: str) -> list[bytes]:
     return [digest(" ".join(lines)), *map(digest, lines)]
 
 
-def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
+def entire_texts() -> Iterator[tuple[str, str]]:
+    """The stored licence texts, each in the forms in which copies are common."""
+    for path in sorted(TEXTS.glob("*.txt")):
+        licence, text = path.stem.split("_")[0], path.read_text(encoding="utf-8")
+        yield licence, text
+        if licence in TITLES:
+            yield licence, f"{TITLES[licence]}\n{text}"
+        terms, end, _ = text.partition(END_OF_TERMS)
+        if end:
+            yield licence, terms
+            yield licence, terms + end
+
+
+def known_digests(spark: SparkSession, known=None) -> DataFrame:
     """The catalogue as (digest, licence), its texts brought into canonical form."""
-    rows = {(digests(text)[0], licence) for licence, text in known}
+    rows = {(digests(text)[0], licence) for licence, text in known or (*KNOWN, *entire_texts())}
     return spark.createDataFrame([(bytearray(d), name) for d, name in sorted(rows)],
                                  "digest binary, licence string")
 

@@ -165,6 +165,20 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixture.mix(nothing).count() == 0
 
 
+def test_entire_licences(spark):
+    texts = {p.stem: p.read_text(encoding="utf-8") for p in licence_scan.TEXTS.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only",
+            "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0"} <= set(texts)
+    apache = texts["Apache-2.0"]
+    rows = [(n.split("_")[0], "Copyright (c) 2021 Nobody\n" + t.upper()) for n, t in texts.items()]
+    rows += [("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Nobody")),
+             ("Apache-2.0", apache[:apache.index("APPENDIX")]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"])]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = licence_scan.find_licences(docs, licence_scan.known_digests(spark)).where("whole_text").collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, n) for i, (n, _) in enumerate(rows)]
+
+
 def test_licences(spark, nothing):
     wrapped = licence_scan.MIT.upper().replace(",", " ,").replace(" ", "\n")
     texts = ["MIT Licence\n\nCopyright (c) 2020 Nobody\n" + wrapped, "Some text\n released under the MIT licence",
