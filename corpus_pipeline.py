@@ -21,7 +21,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``.
 
     Every stage is written to the shared folder and read again, so a failure
-    repeats one stage only.
+    repeats one stage only. Sort the result by ``training_order`` to train on it.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:

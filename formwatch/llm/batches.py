@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def stored_order() -> Column:
+    """Where a row stands in a stored table: part, file of the part, row of the file.
+
+    Spark numbers the parts of a sorted table in order but reads them in another,
+    so sorting by this column brings the order back. It can only be asked of rows
+    just read from Parquet.
+    """
+    def number(pattern: str) -> Column:
+        return F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)\.").alias("file"),
+                    F.col("_metadata.row_index").alias("row"))
+
+
 def words_of(text: Column) -> Column:
     """The words of a text; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")

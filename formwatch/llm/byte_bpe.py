@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formwatch.llm.batches import add_columns, read_table
+from formwatch.llm.batches import add_columns, read_table, stored_order
 
 # Contractions, words, numbers, other signs, and white space that leaves its
 # last character to the word behind it. White space is Unicode's property.
@@ -280,5 +280,10 @@ def tokenize_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Replace every text by its token ids."""
-    return encode_texts(docs, default_rank_file()).drop("text")
+    """Replace every text by its token ids.
+
+    ``docs`` is a stored table. Its order is kept in ``training_order``, since
+    rows are not read in the order in which they were stored.
+    """
+    placed = docs.withColumn("training_order", stored_order())
+    return encode_texts(placed, default_rank_file()).drop("text")

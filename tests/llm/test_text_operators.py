@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from formwatch.llm import (byte_bpe, domain_score, licence_scan, mixture, quality_rules,
                            repeated_passages, secret_scan, simhash, toxicity)
+from formwatch.session import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_chars long, score string, fingerprint string"
@@ -165,6 +166,24 @@ def test_mix_meets_its_targets(docs, nothing):
     assert mixture.mix(nothing).count() == 0
 
 
+def test_training_order_survives_storage(spark):
+    """Later files hold longer texts, so they are read first."""
+    rnd = random.Random(7)
+    rows = [(i, "word " * rnd.randint(5, 3000), "abc"[i % 3]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        mixed = stored(mixture.in_training_order(spark, docs, ""), "mixed")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(mixed.inputFiles()) > 3
+    tokens = stored(byte_bpe.to_tokens(spark, mixed, ""), "tokens")
+    visits = [(v["position"], r["doc_id"]) for r in mixture.mix(docs).collect()
+              for v in r["visits"] if 2 * v["words"] >= r["size"]]
+    assert len({p for p, _ in visits}) == len(visits)
+    assert [r["doc_id"] for r in tokens.orderBy("training_order").collect()] == [d for _, d in sorted(visits)]
+
+
 def test_entire_licences(spark):
     texts = {p.stem: p.read_text(encoding="utf-8") for p in licence_scan.TEXTS.glob("*.txt")}
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only",
