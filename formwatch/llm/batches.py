@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,9 +17,10 @@ from formwatch.sources.raw import table_path
 # form feed and carriage return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
-# Rows handed to Python code at once, so that a task never holds the Python
-# objects of a whole Arrow batch.
+# Rows and bytes handed to Python code at once, so that a task never holds the
+# Python objects of a whole Arrow batch.
 SLICE_ROWS = 256
+SLICE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -37,6 +40,19 @@ def stored_order() -> Column:
                     F.col("_metadata.row_index").alias("row"))
 
 
+def slices(batch: pa.RecordBatch, column: int, rows: int = 4096,
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where a binary or text column has filled ``size`` bytes, or after ``rows`` rows."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    first = 0
+    while first < batch.num_rows:
+        before = ends[first - 1] if first else 0
+        last = min(max(int(np.searchsorted(ends, before + size, "right")), first + 1), first + rows)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def words_of(text: Column) -> Column:
     """The words of a text; none for NULL."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
