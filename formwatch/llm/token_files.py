@@ -17,8 +17,12 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -29,14 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from formwatch.llm.batches import read_table, slices, stored_order
+from formwatch.llm.batches import read_table, slices
 from formwatch.session import run_dir, stored
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-PART_TOKENS = 1 << 28       # most tokens in a part, for documents of ordinary size
-LEAST_PART_TOKENS = 1 << 20
-CACHED_WORDS = 200_000
+PART_BYTES = 1 << 28        # text in a part, for documents of ordinary size
+LEAST_PART_BYTES = 1 << 22
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 64
 SEGMENT = 1 << 18           # characters of a long text split at once
 
@@ -47,90 +51,84 @@ _WORD = re.compile(rf"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CUT = re.compile(rf"(?s).{{0,{SEGMENT}}}[^{_SPACE}](?=[{_SPACE}])|.+")
 
 
+class _Words(dict):
+    """Encodings by word; a missing one is taken from ``older`` or made."""
+
+    def __init__(self, make: Callable[[str], bytes], older: dict[str, bytes]):
+        self._make, self._older = make, older
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._make(word)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encode texts with a tokenizer file, each word once while it is remembered."""
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         # The names of special tokens are ordinary text in a document.
         self._tokenizer.encode_special_tokens = True
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        new = [w for w in dict.fromkeys(words) if w not in self._known]
-        if len(self._known) + len(new) > CACHED_WORDS:
-            self._known, new = {}, list(dict.fromkeys(words))
-        made = {w: np.array(e.ids, dtype=self.dtype).tobytes() for w, e in zip(
-            new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-        self._known.update((w, ids) for w, ids in made.items() if len(w) <= CACHED_LENGTH)
-        return self._known | made if any(len(w) > CACHED_LENGTH for w in new) else self._known
+        self._code = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.width = array(self._code).itemsize
+        self._words = _Words(self._encode_word, {})
+
+    def pack(self, ids: list[int]) -> bytes:
+        packed = array(self._code, ids)
+        if sys.byteorder == "big":
+            packed.byteswap()
+        return packed.tobytes()
+
+    def _encode_word(self, word: str) -> bytes:
+        return self.pack(self._tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
+        if len(self._words) > CACHED_WORDS:     # words still in use come back from the older ones
+            self._words = _Words(self._encode_word, dict(self._words))
         parts = [text] if len(text) <= SEGMENT else (m[0] for m in _CUT.finditer(text))
-        out = []
-        for part in parts:
-            words = _WORD.findall(part)
-            try:
-                out.append(b"".join(map(self._known.__getitem__, words)))
-            except KeyError:
-                out.append(b"".join(map(self._learn(words).__getitem__, words)))
-        return b"".join(out)
-
-
-def _encode(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """(id, tokens, n_tokens, place) of every row of (id, text)."""
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
-        end, width = np.array([end_id], dtype=encoder.dtype).tobytes(), encoder.dtype.itemsize
-        for batch in stream:
-            for part in slices(batch, 1):
-                made = [encoder.encode((t or b"").decode("utf-8", "replace")) + end
-                        for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(made, pa.binary()),
-                     pa.array([len(m) // width for m in made], pa.int64()),
-                     pa.array([width] * len(made), pa.int32())], ["id", "tokens", "n_tokens", "width"])
-
-    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType),
-                           T.StructField("tokens", T.BinaryType()), T.StructField("n_tokens", T.LongType()),
-                           T.StructField("width", T.IntegerType())])
-    return docs.mapInArrow(run, schema)
-
-
-def _write_part(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Write the sorted documents of one task; report the part, if it has any."""
+        return b"".join([b"".join(map(self._words.__getitem__, _WORD.findall(p))) for p in parts])
+
+
+@cache
+def _encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process."""
+    return WordEncoder(tokenizer_file)
+
+
+def _write_part(folder: str, tokenizer_file: str,
+                end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Encode and write the sorted documents of one task; report the part, if it has any."""
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_file)
+        end, width = encoder.pack([end_id]), encoder.width
         number = TaskContext.get().partitionId()
         # Another attempt at the same part writes files of its own.
         name = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         files, path = FileSystem.from_uri(folder)
-        documents = tokens = width = 0
-        outputs = []
-        try:
+        documents = tokens = 0
+        with ExitStack() as open_files:
             for batch in stream:
-                if not batch.num_rows:
-                    continue
-                if not outputs:
-                    width = batch.column(2)[0].as_py()
-                    outputs = [files.open_output_stream(f"{path}/{kind}-{name}.{end}") for kind, end in
-                               (("tokens", "bin"), ("offsets", "bin"), ("documents", "arrow"))]
-                    outputs[1].write(np.zeros(1, dtype="<i8").tobytes())
-                    ids = pa.ipc.new_file(outputs[2], pa.schema([("id", batch.column(0).type)]))
-                    outputs.append(ids)
+                if not documents and batch.num_rows:
+                    token_file, offset_file, id_file = (
+                        open_files.enter_context(files.open_output_stream(f"{path}/{kind}-{name}.{ending}"))
+                        for kind, ending in (("tokens", "bin"), ("offsets", "bin"), ("documents", "arrow")))
+                    offset_file.write(np.zeros(1, dtype="<i8").tobytes())
+                    ids = open_files.enter_context(
+                        pa.ipc.new_file(id_file, pa.schema([("id", batch.column(0).type)])))
                 for part in slices(batch, 1):
-                    made = part.column(1).to_pylist()
-                    outputs[0].write(b"".join(made))
+                    made = [encoder.encode((t or b"").decode("utf-8", "replace")) + end
+                            for t in part.column(1).to_pylist()]
+                    token_file.write(b"".join(made))
                     ends = tokens + np.cumsum([len(m) // width for m in made], dtype="<i8")
-                    outputs[1].write(ends.tobytes())
+                    offset_file.write(ends.tobytes())
                     tokens = int(ends[-1])
-                ids.write_batch(pa.RecordBatch.from_arrays([batch.column(0)], ["id"]))
-                documents += batch.num_rows
-        finally:
-            for output in reversed(outputs):
-                output.close()
+                    ids.write_batch(pa.RecordBatch.from_arrays([part.column(0)], ["id"]))
+                    documents += part.num_rows
         if documents:
             yield pa.RecordBatch.from_pylist([{"part": number, "name": name, "width": width,
                                                "documents": documents, "tokens": tokens}])
@@ -139,7 +137,7 @@ def _write_part(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None = None,
                       id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID,
-                      part_tokens: int = PART_TOKENS) -> DataFrame:
+                      part_bytes: int = PART_BYTES) -> DataFrame:
     """Encode all texts and write them below ``folder``; returns the table of parts.
 
     ``folder`` must be one that all executors reach. Documents stand in
@@ -150,22 +148,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     files, path = FileSystem.from_uri(folder)
     files.create_dir(path, recursive=True)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    encoded = stored(_encode(texts, tokenizer_file or default_tokenizer_file(), end_id), "token-ids")
-    total = encoded.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    parts = max(-(-total // part_tokens), min(spark.sparkContext.defaultParallelism,
-                                              -(-total // LEAST_PART_TOKENS)), 1)
-    # The place in the stored table tells rows with one id apart.
-    order = [F.asc_nulls_first("id"), F.col("place")]
+    total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = max(-(-total // part_bytes), min(4 * spark.sparkContext.defaultParallelism,
+                                             -(-total // LEAST_PART_BYTES)), 1)
+    # Rows with one id may fill more than a part. Rows alike in id and text can
+    # change places without a trace.
+    order = [F.asc_nulls_first("id"), F.xxhash64("text"), F.monotonically_increasing_id()]
     written = stored(
-        encoded.withColumn("place", stored_order()).repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order).select("id", "tokens", "width")
-        .mapInArrow(_write_part(folder), "part long, name string, width long, documents long, tokens long"),
-        "token-parts")
+        texts.repartitionByRange(parts, *order).sortWithinPartitions(*order[:2])
+        .mapInArrow(_write_part(folder, tokenizer_file or default_tokenizer_file(), end_id),
+                    "part long, name string, width long, documents long, tokens long"), "token-parts")
     # One short row for each part.
     rows = sorted(written.collect(), key=lambda r: r["part"])
-    bases = [[0, *accumulate(r[c] for r in rows)] for c in ("documents", "tokens")]
+    bases = [[0, *accumulate(r[c] for r in rows)][:-1] for c in ("documents", "tokens")]
     index = spark.createDataFrame(
-        [(*r, document, token) for r, document, token in zip(rows, *(b[:-1] for b in bases), strict=True)],
+        [(*r, document, token) for r, document, token in zip(rows, *bases, strict=True)],
         "part long, name string, width long, documents long, tokens long, first_document long, first_token long")
     index.withColumn("id", F.lit(None).cast(docs.schema[id_col].dataType)).coalesce(1).write.parquet(
         f"{folder}/parts")

@@ -56,7 +56,7 @@ def test_round_trip(spark, tokenizer):
     rnd.shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("tokens", F.lit("clash"))
     folder = run_dir(spark, "test-token-files")
-    parts = token_files.write_token_files(docs, folder, part_tokens=20_000)
+    parts = token_files.write_token_files(docs, folder, part_bytes=60_000)
     assert parts.count() > 3
     found = sorted(token_files.read_token_files(spark, folder).collect(), key=lambda r: r["start"])
     assert [r["id"] for r in found] == sorted((i for i, _ in rows), key=lambda i: (i is not None, i))
