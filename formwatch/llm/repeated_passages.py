@@ -26,6 +26,7 @@ from formwatch.session import stored
 WINDOW = 35
 ANCHOR = 8          # words in the runs whose smallest hash windows are filed under
 MOST_TOGETHER = 28  # windows in one row
+SPREAD = 64         # parts for the rows of a very common key
 
 
 def _runs(values: np.ndarray, length: int, factor_power: int = 1) -> np.ndarray:
@@ -72,11 +73,10 @@ def window_groups(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     """File the windows of one text.
 
     Returns the groups' first positions, their anchors (the smallest hashes) and
-    32 bits of every window's hash. Together with the anchor these tell windows
-    apart.
+    every window's hash. Anchor and hash, 64 bits each, tell windows apart.
     """
     if len(words) < window:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.uint64, np.uint32))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.uint64, np.uint64))
     count = len(words) - window + 1
     # Padding keeps the doubling steps inside the array for short texts.
     padded = np.concatenate([words, np.zeros(2 * window, dtype=np.uint64)])
@@ -86,7 +86,7 @@ def window_groups(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray,
     edges = np.concatenate([[0], new, [count]])
     firsts = np.concatenate([np.arange(a, b, MOST_TOGETHER) for a, b in zip(edges[:-1], edges[1:],
                                                                            strict=True)])
-    return firsts, anchors[firsts], (whole >> np.uint64(32)).astype(np.uint32)
+    return firsts, anchors[firsts], whole
 
 
 def _file_windows(docs: DataFrame, window: int, anchors_only: bool) -> DataFrame:
@@ -109,17 +109,31 @@ def _file_windows(docs: DataFrame, window: int, anchors_only: bool) -> DataFrame
                 firsts = np.concatenate([f[0] for f in filed])
                 sizes = np.concatenate([np.diff(f[0], append=len(f[2])) for f in filed])
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                hashes = np.concatenate([f[2] for f in filed]).view(np.int32)
+                hashes = np.concatenate([f[2] for f in filed]).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [keys, pa.array(anchors), pa.array(firsts.astype(np.int32)),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))],
                     ["key", "anchor", "first", "windows"])
 
     schema = ("anchor long, n long" if anchors_only
-              else "key long, anchor long, first int, windows array<int>")
+              else "key long, anchor long, first int, windows array<long>")
     return docs.select("key", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
 
 
+def _join_spread(rows: DataFrame, table: DataFrame, key: str, *more: str) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, where ``n`` counts the key's rows.
+
+    Keys with more than a thousandth of all rows, so fewer than a thousand of them,
+    are spread over parts by document.
+    """
+    total = table.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common = [r[key] for r in table.where(F.col("n") > total / 1000).select(key).collect()]
+    is_common, zero = F.col(key).isin(common), F.lit(0).cast("long")
+    parts = F.when(is_common, F.sequence(zero, F.lit(SPREAD - 1).cast("long"))).otherwise(F.array(zero))
+    return (rows.withColumn("part", F.when(is_common, F.pmod(F.xxhash64("key", "first"), F.lit(SPREAD))).otherwise(zero))
+            .join(table.drop("n").withColumn("part", F.explode(parts)), [key, *more, "part"]).drop("part"))
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Find the repeated windows of ``docs`` (key, text).
 
@@ -127,19 +141,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``size`` windows from word ``first`` on, all of them repeated if ``offsets``
     is NULL and else only those at the offsets.
     """
-    shared = (_file_windows(docs, window, True).groupBy("anchor").agg(F.sum("n").alias("n"))
-              .where("n > 1").select("anchor"))
-    filed = stored(_file_windows(docs, window, False).join(shared, "anchor")
+    shared = stored(_file_windows(docs, window, True).groupBy("anchor").agg(F.sum("n").alias("n"))
+                    .where("n > 1"), "anchors")
+    filed = stored(_join_spread(_file_windows(docs, window, False), shared, "anchor")
                    .withColumn("group", F.xxhash64("anchor", "windows")), "passages")
     # One row per distinct group, however often it was copied.
     groups = stored(filed.groupBy("group", "anchor", "windows").agg(F.count("*").alias("n")), "passages")
     each = groups.select("group", "anchor", "n", F.posexplode("windows").alias("at", "hash"))
     again = each.groupBy("anchor", "hash").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
     partly = (each.where("n = 1").join(again, ["anchor", "hash"])
-              .groupBy("group").agg(F.collect_list("at").alias("offsets")))
-    known = (groups.where("n > 1").select("group", F.lit(None).cast("array<int>").alias("offsets"))
-             .union(partly))
-    return (filed.select("key", "first", F.size("windows").alias("size"), "group").join(known, "group")
+              .groupBy("group", "anchor").agg(F.collect_list("at").alias("offsets")))
+    known = stored(groups.where("n > 1").select("group", "anchor", F.lit(None).cast("array<int>").alias("offsets"), "n")
+                   .union(partly.withColumn("n", F.lit(1))), "repeated")
+    again = filed.select("key", "first", F.size("windows").alias("size"), "group", "anchor")
+    return (_join_spread(again, known, "group", "anchor")
             .groupBy("key").agg(F.collect_list(F.struct("first", "size", "offsets")).alias("found")))
 
 
@@ -170,9 +185,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     keyed = docs.withColumn("__key", F.xxhash64(id_col, text_col))
     texts = keyed.select(F.col("__key").alias("key"), F.col(text_col).alias("text"))
-    found = repeated_windows(texts, window).withColumnRenamed("key", "__key")
+    found = repeated_windows(texts, window).select(F.col("key").alias("__key"), F.col("found").alias("__found"))
     both = keyed.join(found, "__key", "left").withColumn(
-        "__both", F.struct(F.col(text_col).cast("binary").alias("text"), "found")).drop("found", "__key")
+        "__both", F.struct(F.col(text_col).cast("binary").alias("text"), F.col("__found").alias("found"))
+    ).drop("__found", "__key")
 
     def start():
         def compute(rows):

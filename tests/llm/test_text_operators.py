@@ -76,6 +76,19 @@ def test_repeated_passages(docs, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_a_common_phrase_is_no_repeated_passage(spark):
+    """Half a million different windows around one phrase of eight words stay."""
+    phrase = " ".join(f"common{i}" for i in range(8))
+    made = F.concat(*[F.concat(F.lit("l"), F.col("id"), F.lit(f"x{i} ")) for i in range(27)], F.lit(phrase + " "),
+                    *[F.concat(F.lit("r"), F.col("id"), F.lit(f"x{i} ")) for i in range(27)])
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), made.alias("text"), F.lit("clash").alias("found"))
+    cleaned = repeated_passages.remove_repeats(docs)
+    assert cleaned.agg(F.sum("n_removed")).first()[0] == 0
+    twice = docs.union(docs.where("doc_id < 5").withColumn("doc_id", F.col("doc_id") - 10))
+    gone = repeated_passages.remove_repeats(twice).where("n_removed = n_words").select("doc_id").collect()
+    assert sorted(r[0] for r in gone) == [-10, -9, -8, -7, -6, 0, 1, 2, 3, 4]
+
+
 def plain_fingerprint(text):
     own = (text or "").encode().lower().decode().encode().split()
     if not own:
