@@ -47,8 +47,9 @@ DEFAULT_SPLIT = HotSplit()
 class HotEntities:
     """Entities to split, with the bucket width in days of each.
 
-    ``table`` has columns ``entity`` (renamed to the caller's key on use) and
-    ``_width``; ``count`` is its number of rows, known when it was found.
+    ``table`` has columns ``entity`` (renamed to the caller's key on use),
+    ``_width``, and ``_first`` and ``_last``, the buckets its rows lie between;
+    ``count`` is its number of rows, known when it was found.
     """
 
     table: DataFrame | None
@@ -76,7 +77,9 @@ def find_hot(activity: DataFrame, entity: str, time_col: str,
            .select("entity", F.greatest(
                F.lit(1).cast("long"),
                F.ceil((F.col("_d1") - F.col("_d0") + F.lit(1)) * F.lit(split.bucket_rows)
-                      / F.col("_n")).cast("long")).alias("_width")))
+                      / F.col("_n")).cast("long")).alias("_width"), "_d0", "_d1")
+           .select("entity", "_width", F.floor(F.col("_d0") / F.col("_width")).cast("long").alias("_first"),
+                   F.floor(F.col("_d1") / F.col("_width")).cast("long").alias("_last")))
     n_hot = hot.count()
     return HotEntities(hot if n_hot else None, n_hot)
 
@@ -97,7 +100,7 @@ def assign_buckets(df: DataFrame, entity: str, time_col: str,
         hot = find_hot(df, entity, time_col, split)
     if hot.empty:
         return df.withColumns({BUCKET: F.lit(0).cast("long"), _HOT: F.lit(False)}), False
-    table = hot.table.withColumnRenamed("entity", entity)
+    table = hot.table.select(F.col("entity").alias(entity), "_width")
     side = F.broadcast(table) if hot.count <= split.max_hot_entities else table
     bucketed = (df.join(side, on=entity, how="left")
                 .withColumn(BUCKET, F.coalesce(F.floor(day / F.col("_width")).cast("long"),
@@ -107,6 +110,24 @@ def assign_buckets(df: DataFrame, entity: str, time_col: str,
     return bucketed, True
 
 
+def spread_over_buckets(table: DataFrame, entity: str, hot: HotEntities,
+                        split: HotSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Repeat each row of a table with one row per entity for every bucket of its entity.
+
+    Bucketed rows can then be joined to it on (entity, ``_bucket``), which keeps
+    a hot entity's rows apart and reuses their partitioning.
+    """
+    zero = F.lit(0).cast("long")
+    if hot.empty:
+        return table.withColumn(BUCKET, zero)
+    spans = hot.table.select(F.col("entity").alias(entity), "_first", "_last")
+    side = F.broadcast(spans) if hot.count <= split.max_hot_entities else spans
+    # Rows without a time lie in bucket 0.
+    buckets = F.when(F.col("_first").isNull(), F.array(zero)).otherwise(
+        F.array_union(F.sequence("_first", "_last"), F.array(zero)))
+    return table.join(side, entity, "left").withColumn(BUCKET, F.explode(buckets)).drop("_first", "_last")
+
+
 def _element(arr: Column, index: Column) -> Column:
     """1-based array element, NULL when the index is out of range."""
     index = index.cast("int")
@@ -117,7 +138,7 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
                     lags: int = 0, leads: int = 0, past_moments: bool = False,
                     distinct_on: str | None = None, split: HotSplit = DEFAULT_SPLIT,
                     prefix: str = "h_", hot: HotEntities | None = None,
-                    bucketed: bool = False) -> DataFrame:
+                    bucketed: bool = False, keep_buckets: bool = False) -> DataFrame:
     """Add context from each entity's history, ordered by ``order`` (time first).
 
     Adds ``{prefix}seq`` (1-based position), ``{prefix}lag_k`` for k <= ``lags``
@@ -130,7 +151,8 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
     ``hot`` passes hot entities found once upstream (see :func:`find_hot`).
     With ``bucketed``, ``df`` already carries ``_bucket`` and ``_hot`` assigned
     from ``hot`` on the same time column (as an as-of join can return them),
-    and keeps that partitioning: the window then reuses it.
+    and keeps that partitioning: the window then reuses it. ``keep_buckets`` keeps
+    ``_bucket`` in the result for joins that follow.
     """
     if bucketed:
         if hot is None:
@@ -179,6 +201,7 @@ def history_context(df: DataFrame, entity: str, order: list[str], value: str, *,
         out[f"{prefix}lead_{k}"] = F.when(r + k <= F.col("_nl"), F.col(f"_lead{k}")).otherwise(carried)
     if past_moments:
         out.update(_combine_moments(has_hot, prefix))
+    kept += [BUCKET] if keep_buckets else []
     helper = [c for c in rows.columns if c.startswith("_") and c not in kept]
     return rows.withColumns(out).drop(*helper)
 

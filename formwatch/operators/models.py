@@ -20,8 +20,9 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
 from pyspark.ml.feature import ElementwiseProduct, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from formwatch.operators.metrics import accuracy, roc_auc
 
@@ -60,6 +61,19 @@ def as_doubles(df: DataFrame, cols: list[str], keep: list[str]) -> DataFrame:
     return df.select(*keep, *[F.col(c).cast("double").alias(c) for c in cols])
 
 
+def numeric_only(df: DataFrame, requested: list[str], keep: list[str]) -> DataFrame:
+    """The requested columns whose declared type is a number, as doubles, beside ``keep``.
+
+    Values never decide: text made of digits is dropped, a number column without
+    any value stays. A requested column that does not exist is an error.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    missing = [c for c in requested if c not in types]
+    if missing:
+        raise ValueError(f"requested features that do not exist: {missing}")
+    return as_doubles(df, [c for c in requested if isinstance(types[c], NumericType)], keep)
+
+
 def require_values(df: DataFrame, cols: list[str]) -> None:
     """Fail, naming the columns, when a feature has no non-NULL value at all."""
     counts = df.agg(*[F.count(c).alias(c) for c in cols]).first()
@@ -200,28 +214,29 @@ def evaluate(name: str, scored: DataFrame, label: str) -> DataFrame:
     return acc.join(auc, "_g").select(F.lit(name).alias("model"), "accuracy", "auc")
 
 
-def cross_validate(train: DataFrame, folds: DataFrame, cols: list[str], label: str,
-                   key: list[str], models: list[str] = MODEL_ORDER, k: int = 3,
+def held_out_auc(name: str, data: DataFrame, held: Column, cols: list[str], label: str,
+                 s: ModelSettings = DEFAULT_SETTINGS) -> float | None:
+    """Exact AUC on the rows where ``held`` is true, of a model fitted on the others."""
+    model = fit(name, data.where(~held), cols, label, s)
+    return roc_auc(score(model, data.where(held), cols, [label], s.threshold), label, "probability").first()["auc"]
+
+
+def at_once(work, tasks: list, parallelism: int = 3) -> list:
+    """Run ``work`` on each task as concurrent Spark jobs, like ``CrossValidator(parallelism=...)``."""
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(work, tasks))
+
+
+def cross_validate(data: DataFrame, cols: list[str], label: str, models: list[str] = MODEL_ORDER, k: int = 3,
                    s: ModelSettings = DEFAULT_SETTINGS, parallelism: int = 3) -> DataFrame:
     """AUC on each held-out fold of each model, refitted on the other folds.
 
-    ``folds`` maps the row key to a fold number. Fits of different folds run
-    as concurrent Spark jobs, like ``CrossValidator(parallelism=...)``.
+    ``data`` has the fold number of each row in ``fold``.
     """
-    spark = train.sparkSession
-    data = train.join(folds.select(*key, "fold"), on=key, how="inner")
-
-    def one(task):
-        name, fold = task
-        model = fit(name, data.where(F.col("fold") != fold), cols, label, s)
-        held = score(model, data.where(F.col("fold") == fold), cols, [*key, label], s.threshold)
-        auc = roc_auc(held, label, "probability").first()["auc"]
-        return name, fold, auc
-
     tasks = [(name, fold) for name in models for fold in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, tasks))
-    return spark.createDataFrame(results, "model string, fold int, auc double")
+    found = at_once(lambda t: held_out_auc(t[0], data, F.col("fold") == t[1], cols, label, s), tasks, parallelism)
+    return data.sparkSession.createDataFrame([(*t, auc) for t, auc in zip(tasks, found, strict=True)],
+                                             "model string, fold int, auc double")
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

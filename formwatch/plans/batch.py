@@ -112,8 +112,14 @@ def feature_frame(spark: SparkSession, source_dir: str,
     The performance rows are stored once in the shared folder, because both
     the rows and the per-player career profile are derived from them.
     """
-    return T.build_all(read_all_raw(spark, source_dir), split,
-                       store=lambda df: stored(df, "performance"))["features"]
+    return stored_tables(spark, source_dir, split)["features"]
+
+
+def stored_tables(spark: SparkSession, source_dir: str, split: HotSplit = DEFAULT_SPLIT,
+                  keep: list[str] | None = None) -> dict:
+    """All tables built from the raw ones, the performance rows among them stored once."""
+    return T.build_all(read_all_raw(spark, source_dir), split, store=lambda df: stored(df, "performance"),
+                       keep=keep)
 
 
 def performance_frame(spark: SparkSession, source_dir: str,

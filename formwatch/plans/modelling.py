@@ -19,7 +19,7 @@ from formwatch.operators import metrics
 from formwatch.operators import models as M
 from formwatch.operators.sampling import stratified_folds, stratified_split
 from formwatch.operators.stats import column_means, grouped_describe, label_correlation
-from formwatch.plans.batch import feature_frame
+from formwatch.plans.batch import feature_frame, stored_tables
 from formwatch.plans.tables import FEATURES_SQL
 from formwatch.schemas import FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY
 from formwatch.session import run_dir, stored
@@ -65,6 +65,12 @@ def standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.standardize(imputed, FEATURE_COLUMNS, ROW_KEY)
 
 
+def numeric_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The numeric ones of all columns that describe an appearance, as doubles."""
+    feats = stored_tables(spark, source_dir, keep=["match_date", "position"])["features"]
+    return M.numeric_only(feats, ["match_date", "position", *FEATURE_COLUMNS], ROW_KEY)
+
+
 def column_means_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean and count of non-NULL values of every model feature."""
     return column_means(feature_frame(spark, source_dir), FEATURE_COLUMNS)
@@ -159,11 +165,8 @@ def compare_models(spark: SparkSession, source_dir: str,
 def cross_validate(spark: SparkSession, source_dir: str,
                    settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
     """AUC of each model on each of three stratified folds of the training rows."""
-    split = split_features(spark, source_dir, settings.seed)
-    train = split.where(~F.col("is_test"))
-    folds = stored(training_folds(split, settings.seed), "folds")
-    return M.cross_validate(train, folds, FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY, k=FOLDS,
-                            s=settings)
+    folds = stored(training_folds(split_features(spark, source_dir, settings.seed), settings.seed), "folds")
+    return M.cross_validate(folds, FEATURE_COLUMNS, LABEL_COLUMN, k=FOLDS, s=settings)
 
 
 def feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -200,7 +203,7 @@ def decline_model_report(spark: SparkSession, source_dir: str,
         curves.append(metrics.roc_curve(scored, LABEL_COLUMN, "probability")
                       .select(F.lit(name).alias("model"), "*"))
     folds = stored(training_folds(split, settings.seed), "folds")
-    cv = M.cross_validate(train, folds, FEATURE_COLUMNS, LABEL_COLUMN, ROW_KEY, k=FOLDS, s=settings)
+    cv = M.cross_validate(folds, FEATURE_COLUMNS, LABEL_COLUMN, k=FOLDS, s=settings)
     summary = metrics.fold_summary(cv, ["model"])
     results = (M.union_all(tested).join(summary, "model", "left")
                .select("model", F.col("auc").alias("test_auc"),
@@ -221,6 +224,11 @@ def decline_model_report(spark: SparkSession, source_dir: str,
 
 # Checking SQL (DuckDB) over the raw tables, built on the modelling frame's SQL.
 
+NUMERIC_FEATURES_SQL = f"""
+SELECT player_id, match_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS)}
+FROM ({FEATURES_SQL})
+"""
+
 MEAN_IMPUTE_SQL = f"""
 SELECT player_id, match_id,
        {", ".join(f"COALESCE(CAST({c} AS DOUBLE), avg({c}) OVER ()) AS {c}" for c in FEATURE_COLUMNS)}

@@ -18,8 +18,8 @@ from formwatch.functions.keys import composite_key
 from formwatch.functions.scores import (SKILL_DEFAULTS, VOLATILITY_DEFAULT, weighted_score,
                                         with_defaults)
 from formwatch.operators.asof import asof_join
-from formwatch.operators.history import (DEFAULT_SPLIT, HotEntities, HotSplit, decline_flag,
-                                         find_hot, history_context, mean_of)
+from formwatch.operators.history import (BUCKET, DEFAULT_SPLIT, HotEntities, HotSplit, decline_flag,
+                                         find_hot, history_context, mean_of, spread_over_buckets)
 from formwatch.operators.reshape import appearances
 from formwatch.schemas import AWAY_SLOTS, HOME_SLOTS, STAT_SKILLS
 
@@ -136,19 +136,23 @@ def performance_table(stats: DataFrame, player_raw: DataFrame, keep: list[str] |
     hot players found once from raw rows; without it they are found from
     ``stats``. ``bucketed`` says ``stats`` still carries the as-of join's
     buckets for ``hot`` (see :func:`player_match_stats_table`), so the history
-    window reuses that partitioning instead of shuffling again.
+    window reuses that partitioning instead of shuffling again. ``keep`` may name
+    ``_bucket``, the part of a hot player's history that a row lies in.
     """
     keep = keep or []
+    hot = hot if hot is not None else find_hot(stats, "player_id", HISTORY_ORDER[0], split)
     scored = stats.withColumn("performance_score", weighted_score())
     ctx = history_context(scored, "player_id", HISTORY_ORDER, "performance_score",
-                          lags=TRAILING_GAMES, split=split, hot=hot, bucketed=bucketed)
+                          lags=TRAILING_GAMES, split=split, hot=hot, bucketed=bucketed,
+                          keep_buckets=True)
     earlier = [F.col(f"h_lag_{k}") for k in range(TRAILING_GAMES, 0, -1)]
     form = ctx.select(
         *[c for c in stats.columns if not c.startswith("_")], "performance_score",
         decline_flag(F.col("performance_score"), F.col("h_lag_1")).alias("decline_flag"),
         F.coalesce(mean_of(earlier), F.col("performance_score")).alias("rolling_avg_3"),
-        F.col("h_seq").alias("games_played"))
-    with_body = form.join(player_body(player_raw), on="player_id", how="left")
+        F.col("h_seq").alias("games_played"), BUCKET)
+    body = spread_over_buckets(player_body(player_raw), "player_id", hot, split)
+    with_body = form.join(body, on=["player_id", BUCKET], how="left")
     return with_body.select(
         composite_key("player_id", "match_id").alias("performance_id"),
         "player_id", "match_id", "match_date", *STAT_SKILLS[:-1], "performance_score",
@@ -168,17 +172,20 @@ def career_profile(performance: DataFrame, entity: str = "player_id",
         F.count(F.lit(1)).alias("career_games_played"))
 
 
-def features_table(performance: DataFrame, matches: DataFrame) -> DataFrame:
+def features_table(performance: DataFrame, matches: DataFrame, hot: HotEntities,
+                   split: HotSplit = DEFAULT_SPLIT, keep: list[str] | None = None) -> DataFrame:
     """The modelling frame: performance rows with career profile and match context.
 
-    ``performance`` must carry the appearance's ``position``. Career values use
-    all of the player's rows, later ones included.
+    ``performance`` must carry the appearance's ``position`` and ``_bucket``. Career
+    values use all of the player's rows, later ones included, unless it has them
+    already. ``keep`` names further columns to carry along.
     """
-    profile = career_profile(performance)
+    if "career_avg_score" not in performance.columns:
+        profile = spread_over_buckets(career_profile(performance), "player_id", hot, split)
+        performance = performance.join(profile, on=["player_id", BUCKET], how="left")
     goals = matches.select("match_id", "home_team_goal", "away_team_goal")
     ctx = side_perspective("position", "home_team_goal", "away_team_goal")
-    joined = (performance.join(profile, on="player_id", how="left")
-              .join(goals, on="match_id", how="left"))
+    joined = performance.join(goals, on="match_id", how="left")
     return joined.select(
         "player_id", "match_id", "performance_score", "rolling_avg_3", "games_played",
         "rating", "finishing", "dribbling", F.col("short_passing").alias("passing"),
@@ -186,33 +193,35 @@ def features_table(performance: DataFrame, matches: DataFrame) -> DataFrame:
         "career_games_played", ctx["is_home"].alias("is_home"),
         ctx["own_goals"].alias("player_team_goals"), ctx["opp_goals"].alias("opponent_goals"),
         ctx["goal_difference"].alias("goal_difference"), ctx["team_won"].alias("team_won"),
-        "decline_flag")
+        "decline_flag", *(keep or []))
 
 
 def build_all(raw: dict[str, DataFrame], split: HotSplit = DEFAULT_SPLIT,
-              hot: HotEntities | None = None, store=None) -> dict[str, DataFrame]:
-    """All five tables from the raw tables.
+              hot: HotEntities | None = None, store=None,
+              keep: list[str] | None = None) -> dict[str, DataFrame]:
+    """All five tables from the raw tables, and ``appearances``: performance with the side.
 
     Hot players are found once from raw rows and shared by the as-of join and
     the history windows. ``store``, if given, is applied to the performance
     rows before the modelling frame is derived from them (for example to write
     them once instead of computing them for both the rows and the career
-    profile).
+    profile). ``keep`` names performance columns that the modelling frame has too.
     """
     hot = hot if hot is not None else hot_players(raw["match_raw"],
                                                   raw["player_attributes_raw"], split)
     stats = player_match_stats_table(raw["match_raw"], raw["player_attributes_raw"], split, hot,
                                      keep_buckets=True)
     matches = matches_table(raw["match_raw"])
-    perf = performance_table(stats, raw["player_raw"], keep=["position"], split=split, hot=hot,
+    perf = performance_table(stats, raw["player_raw"], keep=["position", BUCKET], split=split, hot=hot,
                              bucketed=True)
     base = store(perf) if store else perf
     return {
         "players": players_table(raw["player_raw"]),
         "matches": matches,
         "player_match_stats": stats.drop("_bucket", "_hot"),
-        "performance": base.drop("position"),
-        "features": features_table(base, matches),
+        "appearances": base.drop(BUCKET),
+        "performance": base.drop("position", BUCKET),
+        "features": features_table(base, matches, hot, split, keep),
         "hot": hot,
     }
 

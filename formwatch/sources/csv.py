@@ -10,6 +10,7 @@ gets one more backslash in the file, which reading removes.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +47,10 @@ READ_OPTIONS = {
 
 def _change_texts(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
     """Apply ``change`` to the values of text columns that match ``pattern``."""
+    columns = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields}
     return df.select([
-        F.when(F.col(f.name).rlike(pattern), change(F.col(f.name))).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
+        F.when(columns[f.name].rlike(pattern), change(columns[f.name])).otherwise(columns[f.name]).alias(f.name)
+        if isinstance(f.dataType, StringType) else columns[f.name] for f in df.schema.fields])
 
 
 def _escape_marker(df: DataFrame) -> DataFrame:
@@ -121,3 +123,58 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: StructType,
     return raw.select([
         (whole_number(F.col(f.name), f.name) if f.name in float_ids else F.col(f.name))
         .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# What a field must look like to fit a type, in the order in which types are tried.
+_FORMS = {
+    "long": r"\A[+-]?[0-9]+\z",
+    "double": r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z",
+    "timestamp": r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?\z",
+}
+_CASTS = {"long": "long", "double": "double", "timestamp": "timestamp_ntz"}
+
+
+@dataclass(frozen=True)
+class DetectedColumn:
+    """A column of a CSV file: its fields that are neither NULL nor empty, and a type they all fit."""
+
+    name: str
+    filled: int
+    data_type: str
+
+
+def detect_types(texts: DataFrame) -> list[DetectedColumn]:
+    """The first of long, double and timestamp that all filled fields of a column fit, else string.
+
+    All rows are read, once. What is known of a column is how many fields fit
+    each type; such counts add up over any parts of the file. Outer white space
+    makes a field text, and a column without filled fields is text too.
+    """
+    counts = []
+    for i, name in enumerate(texts.columns):
+        field = F.col(f"`{name}`")
+        filled = field != ""
+        counts.append(F.count_if(filled).alias(f"filled_{i}"))
+        counts += [F.count_if(filled & field.rlike(form) & field.try_cast(_CASTS[kind]).isNotNull()).alias(f"{kind}_{i}")
+                   for kind, form in _FORMS.items()]
+    row = texts.agg(*counts).first()
+    return [DetectedColumn(name, row[f"filled_{i}"], next(
+        (kind for kind in _FORMS if row[f"filled_{i}"] and row[f"{kind}_{i}"] == row[f"filled_{i}"]), "string"))
+        for i, name in enumerate(texts.columns)]
+
+
+def read_csv_detected(spark: SparkSession, path: str,
+                      null_value: str = NULL_MARKER) -> tuple[DataFrame, list[DetectedColumn]]:
+    """Read a CSV file with a header and no declared schema; also returns what was detected.
+
+    Every filled field keeps its value. An empty field is NULL in a column that is
+    not text.
+    """
+    texts = spark.read.options(**{**READ_OPTIONS, "nullValue": null_value}).option("inferSchema", "false").csv(path)
+    columns = detect_types(texts)
+    if null_value == NULL_MARKER:
+        texts = _unescape_marker(texts)
+    return texts.select([
+        F.col(f"`{c.name}`") if c.data_type == "string"
+        else F.nullif(F.col(f"`{c.name}`"), F.lit("")).cast(_CASTS[c.data_type]).alias(c.name)
+        for c in columns]), columns
