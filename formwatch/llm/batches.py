@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,15 @@ def stored_order() -> Column:
 
 def slices(batch: pa.RecordBatch, column: int, rows: int = 4096,
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where a binary or text column has filled ``size`` bytes, or after ``rows`` rows."""
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    """Cut a batch after ``rows`` rows, or where a text or list column has filled ``size`` bytes."""
+    values = batch.column(column)
+    if pa.types.is_struct(values.type):     # its first field counts
+        values = values.field(0)
+    if pa.types.is_list(values.type):
+        lengths = pc.multiply(pc.list_value_length(values), 8)
+    else:
+        lengths = pc.binary_length(values)
+    lengths = pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     first = 0
     while first < batch.num_rows:
@@ -58,6 +65,16 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_BREAK), "")
 
 
+def beside_own(docs: DataFrame, made: Iterable[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step``, which adds columns, and return only the columns of ``docs``.
+
+    Columns that share a name with one of those ``made`` on the way are set aside.
+    """
+    aside = {c: f"__own_{c}" for c in docs.columns if c in set(made)}
+    out = step(docs.withColumnsRenamed(aside))
+    return out.select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
+
+
 def add_columns(df: DataFrame, source: str, fields: dict[str, tuple[T.DataType, pa.DataType]],
                 start: Callable[[], Callable[[list], list[list]]]) -> DataFrame:
     """Append columns that Python code computes from one column.
@@ -76,8 +93,7 @@ def add_columns(df: DataFrame, source: str, fields: dict[str, tuple[T.DataType,
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in stream:
-            for first in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(first, SLICE_ROWS)
+            for part in slices(batch, at, SLICE_ROWS):
                 values = part.column(at)
                 if pa.types.is_string(values.type):
                     values = values.cast(pa.binary())

@@ -32,8 +32,8 @@ from formwatch.llm.batches import add_columns, read_table, stored_order
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MAX_STATES = 250_000
-MAX_CACHED_PIECES = 300_000
+MAX_STATES = 200_000
+MAX_CACHED_PIECES = 200_000
 CACHED_PIECE_LENGTH = 64
 
 
@@ -235,7 +235,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
                         lambda: Encoder(parse_ranks(ranks.value.splitlines())))
 
         def encode(texts):
-            ids = [encoder.encode((t or b"").decode()) for t in texts]
+            ids = [encoder.encode((t or b"").decode("utf-8", "replace")) for t in texts]
             ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))]
         return encode

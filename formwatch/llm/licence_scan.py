@@ -39,6 +39,17 @@ PHRASES = {
     "copyright owners": "copyright holders",
     "non commercial": "noncommercial",
 }
+# Parts that name a holder or an address, by a word that they contain, and what
+# stands for them. They apply to canonical words.
+NAMED_PARTS = {
+    "franklin": (r"51 franklin st(reet)?( fifth floor)? boston ma 02110( 1301)?( usa)?", ""),
+    "temple": (r"59 temple place( suite 330)? boston ma 02111( 1307)?( usa)?", ""),
+    "675": (r"675 mass(achusetts)? ave(nue)? cambridge ma 02139( usa)?", ""),
+    "neither": (r"neither the names? of .{1,200}? nor the names of", "neither the name of the holder nor the names of"),
+    "provided": (r"software is provided by .{1,200}? as is and any express", "software is provided as is and any express"),
+    "event": (r"in no event shall .{1,200}? be liable", "in no event shall anyone be liable"),
+}
+_NAMED = {hint: re.compile(rf"\b{pattern}\b") for hint, (pattern, _) in NAMED_PARTS.items()}
 WORD = re.compile(r"[^\W_]+")
 # A line that names a holder or a year, not one that speaks of copyright.
 COPYRIGHT_LINE = re.compile(
@@ -98,6 +109,10 @@ def digest(words: str) -> bytes:
     for phrase, usual in PHRASES.items():
         if phrase in words:
             words = re.sub(rf"\b{phrase}\b", usual, words)
+    for hint, (_, usual) in NAMED_PARTS.items():
+        if hint in words:
+            words = _NAMED[hint].sub(usual, words)
+    words = " ".join(words.split())
     return hashlib.sha256(words.encode()).digest()
 
 
@@ -137,7 +152,7 @@ def find_licences(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
     catalogue and is sent to all executors.
     """
     def start():
-        return lambda texts: [[digests(t.decode()) for t in texts]]
+        return lambda texts: [[digests(t.decode("utf-8", "replace")) for t in texts]]
     hashed = add_columns(docs.where(F.col(text_col).isNotNull()).select(id_col, text_col), text_col, {
         "__digests": (T.ArrayType(T.BinaryType()), pa.list_(pa.binary()))}, start)
     found = (hashed.select(id_col, F.posexplode("__digests").alias("at", "digest"))

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from formwatch.llm.batches import read_table, words_of
+from formwatch.llm.batches import beside_own, read_table, words_of
 
-BUCKETS = 4096
+BUCKET_ROWS = 4096
+LEAST_BUCKETS = 64
 PASSES = 2
 BUDGET = 1.5
 
@@ -85,18 +86,20 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
                    (F.row_number().over(W.orderBy(F.asc_nulls_last("source"))) - 1) % len(weights))
     curve = F.coalesce(*[F.when(F.col("weight") == w, F.array(*map(F.lit, schedules[w])))
                          for w in sorted(set(weights))])
+    # Enough buckets that each has few rows, even if one source has them all.
+    buckets = max(LEAST_BUCKETS, docs.count() // BUCKET_ROWS)
     sized = docs.withColumns({
         "size": F.size(words_of(F.col(text_col))).cast("long"),
         "__source": F.coalesce(F.concat(F.lit("="), F.col(source_col)), F.lit("")),
-        "__bucket": F.pmod(F.xxhash64(id_col), F.lit(BUCKETS)),
+        "__bucket": F.pmod(F.xxhash64(id_col), F.lit(buckets)),
     })
-    buckets = sized.groupBy("__source", "__bucket").agg(F.sum("size").alias("__sum"))
-    sources = (buckets.groupBy("__source").agg(F.sum("__sum").alias("source_size"))
+    sums = sized.groupBy("__source", "__bucket").agg(F.sum("size").alias("__sum"))
+    sources = (sums.groupBy("__source").agg(F.sum("__sum").alias("source_size"))
                .withColumn("source", F.when(F.col("__source") != "", F.col("__source"))))
     targets = (share_budget(sources.withColumn("weight", weight), budget)
                .select("__source", "source_size", "target", curve.alias("__curve")))
     earlier = W.partitionBy("__source").orderBy("__bucket").rowsBetween(W.unboundedPreceding, -1)
-    offsets = (buckets.withColumn("__offset", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)))
+    offsets = (sums.withColumn("__offset", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)))
                .drop("__sum").join(targets, "__source"))
     inside = (W.partitionBy("__source", "__bucket").orderBy(F.xxhash64(id_col, F.lit(1)), id_col, "size")
               .rowsBetween(W.unboundedPreceding, -1))
@@ -118,9 +121,15 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
 
 
 def mix_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of every document the mix takes."""
+    """How many words of every document the mix takes, and when in training.
+
+    ``positions`` has the moments (0 to 1) of the document's visits. Rows are sorted
+    by the first of them, then by id; documents that are not taken come last.
+    """
     mixed = mix(read_table(spark, source_dir, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    positions = F.col("visits.position")
+    return (mixed.select("doc_id", "size", "source_size", "target", "taken", positions.alias("positions"))
+            .orderBy(F.asc_nulls_last(F.get("positions", F.lit(0))), "doc_id"))
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -128,6 +137,7 @@ def in_training_order(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
     A text is never cut: a visit that takes less than half of it is left out.
     """
-    visits = (mix(docs).select(*docs.columns, "size", F.explode("visits").alias("__visit"))
-              .where("2 * __visit.words >= size"))
-    return visits.orderBy("__visit.position").select(*docs.columns)
+    def lay_out(own: DataFrame) -> DataFrame:
+        visits = mix(own).select("*", F.explode("visits").alias("__visit")).where("2 * __visit.words >= size")
+        return visits.orderBy("__visit.position", "doc_id")
+    return beside_own(docs, ("size", "source_size", "target", "taken", "visits"), lay_out)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwatch.llm.batches import read_table, words_of
+from formwatch.llm.batches import beside_own, read_table, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8  # a power of two
@@ -160,4 +160,4 @@ def rate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that break a rule."""
-    return apply_rules(docs).where("kept").select(*docs.columns)
+    return beside_own(docs, [*MEASURES, "failed_rules", "kept"], lambda d: apply_rules(d).where("kept"))

@@ -161,7 +161,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _kept(text: bytes | None, found: list[dict] | None, window: int) -> tuple[int, int, str]:
     words = (text or b"").split()
     if not found:
-        return len(words), 0, b" ".join(words).decode()
+        return len(words), 0, b" ".join(words).decode("utf-8", "replace")
     change = np.zeros(len(words) + 1, dtype=np.int64)
     for part in found:
         if part["offsets"] is None:
@@ -172,7 +172,7 @@ def _kept(text: bytes | None, found: list[dict] | None, window: int) -> tuple[in
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
     stay = np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist()
-    return len(words), len(words) - len(stay), b" ".join([words[i] for i in stay]).decode()
+    return len(words), len(words) - len(stay), b" ".join([words[i] for i in stay]).decode("utf-8", "replace")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

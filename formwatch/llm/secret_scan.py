@@ -48,7 +48,8 @@ SERVICE_RULES = (
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
-    SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Starting only where a token starts keeps long runs of such characters linear.
+    SecretRule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
 DEFAULT_RULES = BASE_RULES + SERVICE_RULES
@@ -162,7 +163,7 @@ class Scanner:
             for i in left:
                 text = decoded.get(i)
                 if text is None:
-                    text = decoded[i] = raw[i].decode()
+                    text = decoded[i] = raw[i].decode("utf-8", "replace")
                 found[i] += [(m.start(), order, m.end()) for m in pattern.finditer(text)
                              if m.end(rule.group) - m.start(rule.group) >= rule.min_length]
         return [[(self._rules[o][0].kind, a, b) for a, o, b in sorted(spans)] for spans in found]
@@ -186,8 +187,8 @@ def mask_secrets(docs: DataFrame, rules=DEFAULT_RULES, text_col: str = "text",
     """Replace every secret in the text by ``mask``, overlapping ones by a single mask."""
     def hide(text: bytes | None, spans) -> str | None:
         if text is None or not spans:
-            return None if text is None else text.decode()
-        whole, parts, done = text.decode(), [], 0
+            return None if text is None else text.decode("utf-8", "replace")
+        whole, parts, done = text.decode("utf-8", "replace"), [], 0
         for _, first, last in spans:
             if first >= done:
                 parts += [whole[done:first], mask]
@@ -222,6 +223,8 @@ def _count(kind: str) -> Column:
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Mask the secrets in every text and count its characters again."""
-    return (mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    """Mask the secrets in every text; ``n_chars``, if there, counts its characters again."""
+    masked = mask_secrets(docs)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked.select(*docs.columns)

@@ -143,7 +143,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
     Rows are told apart by id and text, so different texts under one id, or
     without an id, are judged one by one. Exact repeats of a row count once.
     """
-    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumn("__row", F.struct(F.xxhash64("doc_id", "text"), F.xxhash64("text", F.lit(1), "doc_id")))
     groups = near_duplicates(keyed, id_col="__row")
     first = groups.where("__row = component_id").select("__row")
     return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

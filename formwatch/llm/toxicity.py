@@ -68,7 +68,7 @@ class Grams:
 
     def of(self, text: bytes | None) -> np.ndarray:
         """The distinct features and how often each occurs, packed for ``unpacked``."""
-        chars = np.frombuffer((text or b"").decode().lower().encode("utf-32-le", "surrogatepass"),
+        chars = np.frombuffer((text or b"").decode("utf-8", "replace").lower().encode("utf-32-le", "surrogatepass"),
                               dtype=np.uint32)
         found = [np.zeros(0, dtype=np.int64)]
         for slots in self._slots(chars):
@@ -166,7 +166,9 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
         part = (known.where(F.col("__label") == label)
                 .orderBy(F.xxhash64(id_col), id_col).limit(per_class))
         picked = part if picked is None else picked.union(part)
-    sample = docs.select(id_col, text_col).join(F.broadcast(picked), id_col)
+    # Rows that repeat an id count once, so the sample keeps its bound.
+    sample = (docs.select(id_col, text_col).join(F.broadcast(picked), id_col)
+              .groupBy(id_col, "__label").agg(F.min(text_col).alias(text_col)))
 
     def start():
         grams = Grams()

@@ -205,7 +205,12 @@ def test_entire_licences(spark):
     rows = [(n.split("_")[0], "Copyright (c) 2021 Nobody\n" + t.upper()) for n, t in texts.items()]
     rows += [("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Nobody")),
              ("Apache-2.0", apache[:apache.index("APPENDIX")]),
-             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"])]
+             ("BSD-3-Clause", "BSD 3-Clause License\n\n" + texts["BSD-3-Clause"]),
+             ("BSD-3-Clause", texts["BSD-3-Clause"].replace("the copyright holder nor", "Nobody Ltd. nor"))]
+    franklin = re.compile(r"51 Franklin Street, Fifth Floor, Boston,\s+MA\s+02110-1301,?\s+USA")
+    for name in ("GPL-2.0-only", "LGPL-2.1-only"):
+        assert franklin.search(texts[name])
+        rows.append((name, franklin.sub("59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", texts[name])))
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
     found = licence_scan.find_licences(docs, licence_scan.known_digests(spark)).where("whole_text").collect()
     assert sorted((r["doc_id"], r["licence"]) for r in found) == [(i, n) for i, (n, _) in enumerate(rows)]
