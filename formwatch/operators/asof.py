@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from formwatch.operators.history import (BUCKET, DEFAULT_SPLIT, HotEntities, HotSplit, _HOT,
-                                         assign_buckets)
+                                         assign_buckets, history_context)
+from formwatch.session import stored
+
+PAIR_BLOCK = 1000       # snapshots that meet an event at once
 
 _KEY = "_k"
 _TIME = "_t"
@@ -98,23 +101,20 @@ def _inherit_last(seen: DataFrame) -> DataFrame:
 
 def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, event_time: str,
                   snap_key: str, snap_time: str, snap_tie: str, snap_id: str,
-                  split: HotSplit = DEFAULT_SPLIT, hot: HotEntities | None = None) -> DataFrame:
+                  split: HotSplit = DEFAULT_SPLIT, hot: HotEntities | None = None,
+                  block: int = PAIR_BLOCK) -> DataFrame:
     """Every event paired with every snapshot of its key dated on or before it.
 
     The qualifying snapshots of an event are exactly the first ``s`` of its key
     in (time, tie) order, where ``s`` is the position of its as-of snapshot.
-    So the pairs are generated from that position and resolved by an equi-join
-    on (key, position), which is unique on the snapshot side. Work is spread
-    over events rather than concentrated on hot keys, and no theta join runs.
+    Snapshots travel in blocks of ``block`` ids. An event meets the blocks up to
+    that position, and pairs are listed only after the join, so they are never
+    shuffled, and a hot key's work is spread over its blocks.
     An event with no qualifying snapshot gives one row with a NULL snapshot.
     Snapshots must be distinct by ``snap_id``.
     """
-    from formwatch.operators.history import history_context
-
-    from formwatch.session import stored
-
-    # Numbered once and stored: both the as-of positions and the pair lookup
-    # read it, so the snapshots are shuffled and windowed a single time.
+    # Numbered once and stored: both the as-of positions and the blocks read it,
+    # so the snapshots are shuffled and windowed a single time.
     numbered = stored(history_context(
         snapshots.where(F.col(snap_key).isNotNull() & F.col(snap_time).isNotNull())
         .select(*dict.fromkeys([snap_key, snap_time, snap_tie, snap_id])),
@@ -124,11 +124,11 @@ def history_pairs(events: DataFrame, snapshots: DataFrame, *, event_key: str, ev
                            event_key=event_key, event_time=event_time, snap_key=snap_key,
                            snap_time=snap_time, snap_tie=snap_tie, payload=["_pos"], split=split,
                            hot=hot)
-    exploded = positioned.withColumn(
-        "_pos", F.explode_outer(F.when(F.col("_pos").isNotNull(),
-                                       F.sequence(F.lit(1).cast("long"), F.col("_pos")))))
-    lookup = numbered.select(F.col(snap_key).alias("_pk"), F.col("_p_seq").alias("_pp"),
-                             F.col(snap_id).alias("_sid"))
-    joined = exploded.join(lookup, (F.col(event_key) == F.col("_pk")) & (F.col("_pos") == F.col("_pp")),
-                           "left")
-    return joined.select(*events.columns, F.col("_sid").alias("snapshot_id"))
+    place = F.col("_p_seq") - 1
+    blocks = numbered.groupBy(F.col(snap_key).alias(event_key), F.floor(place / block).alias("_block")).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_p_seq", F.col(snap_id).alias("id")))),
+                    lambda s: s["id"]).alias("_ids"))
+    met = positioned.withColumn("_block", F.explode_outer(F.when(F.col("_pos").isNotNull(), F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_pos") - 1) / block)))))
+    own = F.slice("_ids", F.lit(1), F.least(F.lit(block), F.col("_pos") - F.col("_block") * block).cast("int"))
+    return met.join(blocks, [event_key, "_block"], "left").select(*events.columns, F.explode_outer(own).alias("snapshot_id"))

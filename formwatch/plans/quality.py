@@ -2,55 +2,60 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formwatch.operators.reshape import lineup_slots
+from formwatch.plans.tables import SLOT_COLUMNS
 from formwatch.sources.raw import read_raw
 
-RULES = [
-    "repeated_match_rows", "repeated_snapshot_rows", "empty_slots", "unknown_slot_players",
-    "repeated_lineup_players", "unknown_snapshot_players", "skillless_snapshots",
-    "null_goal_matches",
-]
+
+def _once(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per id, with the number of further copies in ``copies``."""
+    return (raw.groupBy("id").agg(F.any_value(F.struct(*columns)).alias("r"), (F.count("*") - 1).alias("copies"))
+            .select("copies", "r.*"))
 
 
-def _rule(name: str, df: DataFrame, value) -> DataFrame:
-    return df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("rows")).select(
-        F.lit(name).alias("rule"), "rows")
+def _hits(rows: DataFrame, known: DataFrame, unknown: str, measures: list[str]) -> DataFrame:
+    """(rule, rows) from partial counts per ``player_id``: ``refers`` counts if the player is not known."""
+    per_player = rows.groupBy("player_id").agg(*[F.sum(c).alias(c) for c in ("refers", *measures)])
+    joined = per_player.join(known, "player_id", "left")
+    dangling = F.sum(F.when(F.col("is_known").isNull() & F.col("player_id").isNotNull(), F.col("refers")))
+    total = joined.agg(dangling.alias(unknown), *[F.sum(c).alias(c) for c in measures])
+    return total.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("rule"), F.coalesce(c, F.lit(0)).cast("long").alias("rows"))
+        for c in (unknown, *measures)])))
 
 
 def validate_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per rule with the number of rows it hits (0 when none)."""
-    match_raw = read_raw(spark, source_dir, "match_raw")
-    snaps_raw = read_raw(spark, source_dir, "player_attributes_raw")
+    """One row per rule with the number of rows it hits (0 when none).
+
+    Each table is read once: every match or snapshot gives its own counts, which
+    are added up per player it refers to and then over all players.
+    """
     known = read_raw(spark, source_dir, "player_raw").select(
-        F.col("player_api_id").alias("player_id")).distinct()
-    matches = match_raw.dropDuplicates(["id"])
-    snaps = snaps_raw.dropDuplicates(["id"])
-    slots = lineup_slots(match_raw)
-    filled = slots.where(F.col("player_id").isNotNull())
-    per_match_player = filled.groupBy("match_id", "player_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated_matches = (per_match_player.where(F.col("n") > 1)
-                        .select("match_id").distinct())
-    unknown_slots = filled.join(known, on="player_id", how="left_anti")
-    unknown_snaps = snaps.withColumnRenamed("player_api_id", "player_id").join(
-        known, on="player_id", how="left_anti")
-    parts = [
-        _rule("repeated_match_rows", match_raw, F.count(F.lit(1)) - F.count_distinct("id")),
-        _rule("repeated_snapshot_rows", snaps_raw, F.count(F.lit(1)) - F.count_distinct("id")),
-        _rule("empty_slots", slots, F.sum(F.when(F.col("player_id").isNull(), 1).otherwise(0))),
-        _rule("unknown_slot_players", unknown_slots, F.count(F.lit(1))),
-        _rule("repeated_lineup_players", repeated_matches, F.count(F.lit(1))),
-        _rule("unknown_snapshot_players", unknown_snaps, F.count(F.lit(1))),
-        _rule("skillless_snapshots", snaps, F.sum(F.when(F.col("overall_rating").isNull(), 1)
-                                                  .otherwise(0))),
-        _rule("null_goal_matches", matches, F.sum(F.when(
-            F.col("home_team_goal").isNull() | F.col("away_team_goal").isNull(), 1).otherwise(0))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        F.col("player_api_id").alias("player_id")).distinct().withColumn("is_known", F.lit(True))
+    matches = _once(read_raw(spark, source_dir, "match_raw"), ["home_team_goal", "away_team_goal", *SLOT_COLUMNS])
+    slots = F.array(*SLOT_COLUMNS)
+    filled = F.filter(slots, lambda p: p.isNotNull())
+    own = {
+        "repeated_match_rows": F.col("copies"),
+        "empty_slots": F.size(slots) - F.size(filled),
+        "repeated_lineup_players": (F.size(F.array_distinct(filled)) < F.size(filled)).cast("int"),
+        "null_goal_matches": (F.col("home_team_goal").isNull() | F.col("away_team_goal").isNull()).cast("int"),
+    }
+
+    def entry(player: Column, refers: int, counts: dict[str, Column]) -> Column:
+        return F.struct(player.alias("player_id"), F.lit(refers).alias("refers"),
+                        *[c.cast("long").alias(n) for n, c in counts.items()])
+    nothing = {n: F.lit(0) for n in own}
+    entries = F.concat(F.transform(filled, lambda p: entry(p, 1, nothing)),
+                       F.array(entry(F.lit(None).cast("long"), 0, own)))
+    snapshots = _once(read_raw(spark, source_dir, "player_attributes_raw"), ["player_api_id", "overall_rating"]).select(
+        F.col("player_api_id").alias("player_id"), F.lit(1).alias("refers"),
+        F.col("copies").alias("repeated_snapshot_rows"),
+        F.col("overall_rating").isNull().cast("int").alias("skillless_snapshots"))
+    return (_hits(matches.select(F.inline(entries)), known, "unknown_slot_players", list(own))
+            .union(_hits(snapshots, known, "unknown_snapshot_players", ["repeated_snapshot_rows", "skillless_snapshots"])))
 
 
 VALIDATE_RAW_TABLES_SQL = """

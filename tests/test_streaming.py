@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from formwatch.plans import tables
 from formwatch.sources.raw import read_all_raw
-from formwatch.streaming import jobs
+from formwatch.streaming import changelog, jobs
 
 
 def land_in_two(df, landing):
@@ -41,6 +41,21 @@ def test_match_and_performance_streams_resume_to_batch_result(spark, odd):
     same_rows(perf.select(*built["performance"].columns), built["performance"])
 
 
+def test_a_batch_reads_the_folders_of_its_players(spark, tmp_path):
+    root = str(tmp_path / "log")
+    first = spark.range(1000).withColumnRenamed("id", "player_id")
+    changelog.write_batch(first, 0, root, "player_id", 16)
+    changelog.write_batch(first.where("player_id < 0"), 1, root, "player_id", 16)      # an attempt that failed
+    written = changelog.write_batch(first.where("player_id = 7"), 1, root, "player_id", 16)
+    slots = changelog.slots_in(spark, written)
+    assert len(slots) == 1
+    log = changelog.read_log(spark, root, slots)
+    read = {f for f in log.inputFiles()}
+    assert read and all(f"slot={slots[0]}/" in f for f in read)
+    assert {(r["player_id"], r["batch"]) for r in log.where("player_id = 7").collect()} == {(7, 0), (7, 1)}
+    assert changelog.read_log(spark, root).count() == 1001
+
+
 def test_snapshot_stream_ignores_late_older_rows(spark, odd):
     base = tempfile.mkdtemp(prefix="formwatch-snapshot-stream-")
     raw = read_all_raw(spark, odd)
