@@ -8,6 +8,10 @@ own. Documents are dealt into blocks; a block counts its own words and sends the
 counts on by ranges of word keys. Each range adds up what all blocks sent and
 answers every block in the order in which it asked. No task and no broadcast ever
 holds the whole model.
+
+With very many blocks, sending each range a row of its own would take the square of
+their number. Counts then travel in two steps: wide ranges first, where groups of
+blocks are added up, and from there to the narrow ones.
 """
 
 from __future__ import annotations
@@ -23,8 +27,10 @@ from pyspark.sql import types as T
 
 from formwatch.llm.batches import SLICE_ROWS, read_table
 from formwatch.llm.word_hashes import FACTOR, hash_words, mix_bits
+from formwatch.session import stored
 
 BLOCK_BYTES = 16 << 20      # text scored together
+FAN_OUT = 1024              # most ranges to which a block writes directly
 BIGRAM_SHARE = 0.7
 
 
@@ -64,20 +70,43 @@ def unpack(data: bytes) -> np.ndarray:
     return values.view("<u8").ravel()
 
 
+def _split(keys: np.ndarray, ranges: int, first: int = 0, count: int | None = None) -> np.ndarray:
+    """Where ascending keys pass from one of ``count`` neighbouring ranges to the next.
+
+    The ranges are numbered from ``first``, out of ``ranges`` equal parts of all keys.
+    """
+    number = (((keys >> 32) + (1 << 31)) * ranges) >> 32
+    return np.cumsum(np.bincount(number - first, minlength=count or ranges))[:-1]
+
+
+def _packed(keys: np.ndarray, everywhere: np.ndarray, target: np.ndarray, ends: np.ndarray) -> dict[str, list]:
+    """Keys, as steps from one to the next, and their counts, one entry for each range."""
+    return {"grams": [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys.view(np.uint64), ends)],
+            "everywhere": [pack(c) for c in np.split(everywhere, ends)],
+            "target": [pack(c) for c in np.split(target, ends)]}
+
+
 def _ask(texts: pa.Table, near: pa.Table, id_col: str, text_col: str, ranges: int) -> pa.Table:
-    """The counts of one block, a row for each range of keys; keys as steps from one to the next."""
+    """The counts of one block, a row for each range of keys."""
     hashed = list(_hashed(texts[text_col]))
     keys, everywhere = _distinct(hashed)
     is_target = pc.is_in(texts[id_col], near["target_id"].combine_chunks()).to_pylist()
     own, count = _distinct([w for w, t in zip(hashed, is_target, strict=True) if t])
     target = np.zeros(len(keys), dtype=np.int64)
     target[np.searchsorted(keys, own)] = count
-    ends = np.cumsum(np.bincount((((keys >> 32) + (1 << 31)) * ranges) >> 32, minlength=ranges))[:-1]
     return pa.table({
         "block": np.full(ranges, texts["__block"][0].as_py(), dtype=np.int64), "range": np.arange(ranges),
-        "grams": [pack(np.diff(k, prepend=np.uint64(0))) for k in np.split(keys.view(np.uint64), ends)],
-        "everywhere": [pack(c) for c in np.split(everywhere, ends)],
-        "target": [pack(c) for c in np.split(target, ends)]})
+        **_packed(keys, everywhere, target, _split(keys, ranges))})
+
+
+def _grams(table: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(unpack(k), dtype=np.uint64).view(np.int64) for k in table["grams"].to_pylist()]
+
+
+def _added(table: pa.Table, name: str, place: np.ndarray, size: int) -> np.ndarray:
+    """Counts of all rows added up by the place of their keys."""
+    counts = np.concatenate([unpack(c) for c in table[name].to_pylist()])
+    return np.bincount(place, counts, minlength=size).astype(np.int64)
 
 
 def _answer(table: pa.Table) -> pa.Table:
@@ -86,21 +115,62 @@ def _answer(table: pa.Table) -> pa.Table:
     Each answer also carries the range's number of distinct words, of all words
     and of words in target texts.
     """
-    keys = [np.cumsum(unpack(k), dtype=np.uint64) for k in table["grams"].to_pylist()]
+    keys = _grams(table)
     ends = np.cumsum([len(k) for k in keys])[:-1]
-    grams = np.concatenate(keys)
-    known = np.unique(grams)
-    place, is_word = np.searchsorted(known, grams), known & np.uint64(1) == 0
+    known, place = np.unique(np.concatenate(keys), return_inverse=True)
+    is_word = known & 1 == 0
     answers = {"__block": table["block"], "range": table["range"]}
     totals = [int(is_word.sum())]
     for name in ("everywhere", "target"):
-        counts = np.concatenate([unpack(c) for c in table[name].to_pylist()])
-        sums = np.bincount(place, counts, minlength=len(known)).astype(np.int64)
+        sums = _added(table, name, place, len(known))
         totals.append(int(sums[is_word].sum()))
         answers[name] = [pack(part) for part in np.split(sums[place], ends)]
     return pa.table({**answers, "totals": [totals] * len(keys)})
 
 
+def _pass_on(key: tuple, table: pa.Table, wide: int, narrow: int) -> pa.Table:
+    """Add up one wide range over a group of blocks, which then asks like a single block."""
+    number, group = (k.as_py() for k in key)
+    known, place = np.unique(np.concatenate(_grams(table)), return_inverse=True)
+    ends = _split(known, wide * narrow, number * narrow, narrow)
+    return pa.table({
+        "block": np.full(narrow, group, dtype=np.int64), "range": number * narrow + np.arange(narrow),
+        **_packed(known, *(_added(table, n, place, len(known)) for n in ("everywhere", "target")), ends)})
+
+
+def _hand_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+    """Deal the sums that a group of blocks got for a wide range to its blocks."""
+    keys = _grams(asked)
+    known = np.unique(np.concatenate(keys))
+    answered = answered.sort_by("range")
+    answers = {"__block": asked["block"], "range": asked["range"]}
+    for name in ("everywhere", "target"):
+        sums = np.concatenate([unpack(c) for c in answered[name].to_pylist()])
+        answers[name] = [pack(sums[np.searchsorted(known, k)]) for k in keys]
+    totals = np.sum(answered["totals"].to_pylist(), axis=0).tolist()
+    return pa.table({**answers, "totals": [totals] * len(keys)})
+
+
+_ASKED = "block long, range long, grams binary, everywhere binary, target binary"
+_ANSWERED = "__block long, range long, everywhere binary, target binary, totals array<long>"
+
+
+def _exchange(ask, blocks: int, fan_out: int) -> DataFrame:
+    """The sums that each block asked for; ``ask(n)`` gives the counts of all blocks in n ranges."""
+    ranges = 2 * blocks
+    if ranges <= fan_out:
+        return ask(ranges).groupBy("range").applyInArrow(lambda t: _answer(t), _ANSWERED)
+    wide = math.isqrt(ranges - 1) + 1
+    narrow = -(-ranges // wide)
+    asked = stored(ask(wide).withColumn("group", F.col("block") % (math.isqrt(blocks - 1) + 1)), "word-counts")
+    passed = asked.groupBy("range", "group").applyInArrow(
+        lambda key, table: _pass_on(key, table, wide, narrow), _ASKED)
+    answered = (passed.groupBy("range").applyInArrow(lambda t: _answer(t), _ANSWERED)
+                .withColumn("wide", F.floor(F.col("range") / narrow)))
+    return asked.groupBy("range", "group").cogroup(answered.groupBy("wide", "__block")).applyInArrow(
+        lambda own, sums: _hand_back(own, sums), _ANSWERED)
+
+
 def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Mean negative log probability per word, one for each model; 0 for no words.
 
@@ -119,7 +189,7 @@ def mean_losses(single: np.ndarray, pairs: np.ndarray, totals: np.ndarray) -> np
 
 
 def score_texts(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """Add ``n_words``, ``target_loss``, ``background_loss`` and their ``difference``.
 
     The target model counts the texts whose id is in ``targets``, the background
@@ -133,11 +203,8 @@ def score_texts(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id", tex
     dealt = docs.withColumn("__block", F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks)))
     near = (dealt.select(F.col("__block").alias("near_block"), F.col(id_col).alias("target_id"))
             .join(targets.select(F.col(id_col).alias("target_id")).distinct(), "target_id").distinct())
-    asked = dealt.groupBy("__block").cogroup(near.groupBy("near_block")).applyInArrow(
-        lambda texts, ids: _ask(texts, ids, id_col, text_col, 2 * blocks),
-        "block long, range long, grams binary, everywhere binary, target binary")
-    answers = asked.groupBy("range").applyInArrow(
-        _answer, "__block long, range long, everywhere binary, target binary, totals array<long>")
+    answers = _exchange(lambda ranges: dealt.groupBy("__block").cogroup(near.groupBy("near_block")).applyInArrow(
+        lambda texts, ids: _ask(texts, ids, id_col, text_col, ranges), _ASKED), blocks, fan_out)
 
     new = {"n_words": T.LongType(), "target_loss": T.DoubleType(), "background_loss": T.DoubleType(),
            "difference": T.DoubleType()}

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from formwatch.llm import (byte_bpe, domain_score, licence_scan, mixture, quality_rules,
                            repeated_passages, secret_scan, simhash, toxicity)
-from formwatch.session import stored
+from formwatch.session import stored, work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_chars long, score string, fingerprint string"
@@ -254,14 +255,27 @@ def test_language_model_losses(docs, nothing):
     targets = docs.where("doc_id % 3 = 0").select("doc_id")
     rows = docs.collect()
     expected = losses_by_hand([(r["text"], r["doc_id"] % 3 == 0) for r in rows])
-    for size in (1 << 30, 500):     # one block, then several
-        found = domain_score.score_texts(clashing, targets, block_bytes=size).collect()
+    # One block, several, and several that write to few ranges at first.
+    for size, fan_out in ((1 << 30, 1024), (500, 1024), (500, 8)):
+        found = domain_score.score_texts(clashing, targets, block_bytes=size, fan_out=fan_out).collect()
         assert (sorted((r["doc_id"], round(r["difference"], 9) + 0.0) for r in found)
                 == sorted((r["doc_id"], round(x, 9) + 0.0) for r, x in zip(rows, expected)))
         assert {r["source"] for r in found} == {"a", "b", None}
     assert domain_score.score_texts(nothing, targets).count() == 0
 
 
+def test_exchanged_word_counts_grow_slower_than_the_square(spark):
+    """Four times the texts, in blocks of the same size."""
+    def exchanged(texts):
+        docs = spark.range(texts).selectExpr("id as doc_id", "concat('some words ', repeat(id, 20)) as text")
+        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] // texts * 10
+        assert domain_score.score_texts(docs, docs.limit(3), block_bytes=size, fan_out=8).count() == texts
+        runs = Path(work_dir(spark, "runs").removeprefix("file:")).glob("word-counts-*")
+        return spark.read.parquet(str(max(runs, key=lambda p: p.stat().st_mtime_ns))).count()
+    few, many = exchanged(200), exchanged(800)
+    assert few > 100 and many < 10 * few
+
+
 def test_toxicity_on_held_out_texts(spark, nothing):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
