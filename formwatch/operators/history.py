@@ -292,15 +292,6 @@ def mean_of(values: list[Column]) -> Column:
     return F.when(count > 0, total / count)
 
 
-def trailing_mean(df: DataFrame, entity: str, order: list[str], value: str, out: str,
-                  n: int = 3, split: HotSplit = DEFAULT_SPLIT,
-                  hot: HotEntities | None = None) -> DataFrame:
-    """Mean of the non-NULL values among the ``n`` rows before each row."""
-    ctx = history_context(df, entity, order, value, lags=n, split=split, prefix="_t_", hot=hot)
-    lagged = [F.col(f"_t_lag_{k}") for k in range(n, 0, -1)]
-    return ctx.withColumn(out, mean_of(lagged)).drop(*[c for c in ctx.columns if c.startswith("_t_")])
-
-
 def decline_flag(current: Column, previous: Column) -> Column:
     """1 when a previous value exists and the current one is strictly lower, else 0."""
     return F.when(current < previous, 1).otherwise(0).cast("int")

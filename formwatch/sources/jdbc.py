@@ -24,11 +24,3 @@ def read_partitioned(spark: SparkSession, url: str, table: str, column: str,
     lo, hi = int(bounds[0]), int(bounds[1])
     return spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=max(hi, lo + 1),
                            numPartitions=num_partitions, properties=props)
-
-
-def read_source_tables(spark: SparkSession, url: str, tables: dict[str, str],
-                       num_partitions: int = 8,
-                       properties: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """Read several tables, each partitioned on the id column given for it."""
-    return {name: read_partitioned(spark, url, name, column, num_partitions, properties)
-            for name, column in tables.items()}

@@ -26,12 +26,3 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_all_raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, source_dir, name) for name in RAW_SCHEMAS}
-
-
-def distinct_by_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Keep one row per id.
-
-    Redelivered rows are exact copies of each other, so which copy survives does
-    not matter. The aggregate combines copies map-side before the shuffle.
-    """
-    return df.dropDuplicates([id_col])

@@ -2,7 +2,11 @@
 
 import re
 
-from formwatch.plans import tables
+import pytest
+
+from formwatch.operators.history import HotSplit
+from formwatch.plans import snapshots, tables
+from formwatch.session import stored
 from formwatch.sources.raw import read_all_raw
 
 
@@ -29,3 +33,28 @@ def test_no_python_evaluation_and_pruned_scans(spark, sf001):
     for s in snapshot_scans:
         assert "potential" not in s and "gk_reflexes" not in s and "crossing" not in s
     assert "PushedFilters: [IsNotNull(date), IsNotNull(player_api_id)]" in text
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_split_players_stay_split_in_later_joins(spark, odd, without_broadcasts):
+    """By player alone, only what has been added up per player before is shuffled."""
+    built = tables.build_all(read_all_raw(spark, odd), HotSplit(hot_rows=40, bucket_rows=10),
+                             store=lambda rows: stored(rows, "performance"))
+    for name in ("performance", "features"):
+        lines = plan_text(built[name]).split("\n")
+        alone = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(player_id#\d+L, \d+\)", line)]
+        assert all("Aggregate" in lines[i + 1] for i in alone), name
+    joined = plan_text(built["features"])
+    assert re.search(r"Exchange hashpartitioning\(player_id#\d+L, _bucket#\d+L, \d+\)", joined)
+
+
+def test_pairs_are_listed_after_the_last_shuffle(spark, odd, without_broadcasts):
+    text = plan_text(snapshots.history_join(spark, odd))
+    assert text.index("Generate explode") < text.index("Exchange")
