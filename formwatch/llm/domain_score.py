@@ -30,7 +30,7 @@ from formwatch.llm.word_hashes import FACTOR, hash_words, mix_bits
 from formwatch.session import stored
 
 BLOCK_BYTES = 16 << 20      # text scored together
-FAN_OUT = 1024              # most ranges to which a block writes directly
+FAN_OUT = 1 << 14           # most ranges to which a block writes directly
 BIGRAM_SHARE = 0.7
 
 
