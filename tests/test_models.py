@@ -109,3 +109,9 @@ def test_class_weights(spark):
     df = spark.createDataFrame([(i, 1 if i < 10 else 0) for i in range(100)], "k long, y int")
     w = {r.y: round(r.weight, 6) for r in M.class_weight_table(df, "y").collect()}
     assert w == {0: 0.555556, 1: 5.0}
+
+
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting"])
+def test_trees_store_no_node_ids_per_row(spark, name):
+    """They would take a number for every row and tree, stored anew at every level."""
+    assert not M.build_pipeline(name, COLS, "y", 100, 100.0).getStages()[-1].getCacheNodeIds()
