@@ -58,3 +58,11 @@ def test_split_players_stay_split_in_later_joins(spark, odd, without_broadcasts)
 def test_pairs_are_listed_after_the_last_shuffle(spark, odd, without_broadcasts):
     text = plan_text(snapshots.history_join(spark, odd))
     assert text.index("Generate explode") < text.index("Exchange")
+
+
+def test_goals_travel_with_the_appearances(spark, odd, without_broadcasts):
+    """The modelling frame does not shuffle whole appearances by match to find their goals."""
+    built = tables.build_all(read_all_raw(spark, odd), store=lambda rows: stored(rows, "performance"))
+    assert not re.search(r"Exchange hashpartitioning\(match_id#", plan_text(built["features"]))
+    for name in ("appearances", "performance", "player_match_stats"):
+        assert not set(tables.GOALS) & set(built[name].columns), name
