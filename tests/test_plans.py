@@ -52,7 +52,13 @@ def test_split_players_stay_split_in_later_joins(spark, odd, without_broadcasts)
         alone = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(player_id#\d+L, \d+\)", line)]
         assert all("Aggregate" in lines[i + 1] for i in alone), name
     joined = plan_text(built["features"])
-    assert re.search(r"Exchange hashpartitioning\(player_id#\d+L, _bucket#\d+L, \d+\)", joined)
+    assert not re.search(r"Exchange hashpartitioning\(player_id#\d+L, _bucket#\d+L, \d+\)", joined)
+    assert "BroadcastHashJoin" in joined
+
+
+def test_careers_need_no_second_shuffle(spark, odd, without_broadcasts):
+    built = tables.build_all(read_all_raw(spark, odd), store=lambda rows: stored(rows, "performance"))
+    assert "Exchange" not in plan_text(built["features"])
 
 
 def test_pairs_are_listed_after_the_last_shuffle(spark, odd, without_broadcasts):
