@@ -16,7 +16,8 @@ from formwatch.operators.history import HotSplit, decline_flag, history_context,
 from formwatch.operators.metrics import accuracy, fold_summary, pick_best, roc_auc, roc_curve
 from formwatch.operators.ordering import exact_quantiles, running_totals
 from formwatch.operators.reshape import appearances, lineup_slots
-from formwatch.operators.sampling import class_quotas, stratified_folds, stratified_split
+from formwatch.operators.sampling import (class_counts, class_quotas, rank_within_class, stratified_folds,
+                                          stratified_split)
 from formwatch.operators.stats import grouped_describe, label_correlation
 from formwatch.schemas import MATCH_RAW
 
@@ -219,3 +220,18 @@ def test_even_history_has_no_deviation(spark, split):
     assert sum(r["h_past_sd"] is None for r in out) == 2
     assert all(r["h_past_sd"] <= 1e-12 for r in out if r["h_past_sd"] is not None)
     assert all(r["h_past_mean"] == pytest.approx(63.7) for r in out if r["h_past_count"])
+
+
+def test_split_shuffles_no_rows_and_equals_ranks(spark):
+    """Equal keys on both sides of the border still give exact shares."""
+    df = spark.range(1003).select(F.when(F.col("id") % 50 > 0, F.col("id")).alias("k"), (F.col("id") % 7 == 0).cast("int").alias("y"))
+    once = df.where("k IS NOT NULL")
+    split = stratified_split(once, "y", ["k"], 0.2, 5)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    n = once.count()
+    ranked = rank_within_class(once, "y", ["k"], 5, "split")
+    quota = class_quotas(class_counts(once, "y"), 0.2)
+    expected = {r.k for r in ranked.collect() if r["_rank"] <= quota[r.y]}
+    assert {r.k for r in split.where("is_test").collect()} == expected and len(expected) == -(-n // 5)
+    same = spark.range(100).select(F.lit(1).alias("k"), (F.col("id") % 2).cast("int").alias("y"))
+    assert stratified_split(same, "y", ["k"]).where("is_test").count() == 20
