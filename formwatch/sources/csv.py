@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 NULL_MARKER = "\\N"
+# A file whose texts may hold line breaks is read by one task.
+ROWS_PER_FILE = 500_000
 
 WRITE_OPTIONS = {
     "header": "true",
+    "maxRecordsPerFile": str(ROWS_PER_FILE),
     "sep": ",",
     "quote": '"',
     "escape": '"',

@@ -142,3 +142,11 @@ def test_csv_keeps_texts_that_look_like_the_null_marker(spark, tmp_path):
     for back in (read_csv(spark, str(tmp_path / "texts"), df.schema),
                  read_csv_by_header(spark, str(tmp_path / "texts"), df.schema)):
         assert [r["text"] for r in back.orderBy("id").collect()] == texts
+
+
+def test_large_csv_is_written_as_several_files(spark, tmp_path):
+    """Each file is read by one task, so it must not grow with the table."""
+    path = tmp_path / "numbers"
+    write_csv(spark.range(0, 1_100_000, 1, 1), str(path))
+    assert len(list(path.glob("part-*"))) == 3
+    assert read_csv(spark, str(path), spark.range(1).schema).distinct().count() == 1_100_000
