@@ -72,3 +72,9 @@ def test_goals_travel_with_the_appearances(spark, odd, without_broadcasts):
     assert not re.search(r"Exchange hashpartitioning\(match_id#", plan_text(built["features"]))
     for name in ("appearances", "performance", "player_match_stats"):
         assert not set(tables.GOALS) & set(built[name].columns), name
+
+
+def test_snapshot_histories_are_shuffled_once_into_the_parts_set(spark, odd, without_broadcasts):
+    for query in (snapshots.rating_next_value, snapshots.rating_previous_value):
+        keyed = re.findall(r"Exchange hashpartitioning\(.*", plan_text(query(spark, odd)))
+        assert len(keyed) == 1 and "REPARTITION_BY_NUM" in keyed[0], keyed
