@@ -74,6 +74,14 @@ def test_goals_travel_with_the_appearances(spark, odd, without_broadcasts):
         assert not set(tables.GOALS) & set(built[name].columns), name
 
 
+def test_split_players_summary_reads_their_snapshots_alone(spark, odd, without_broadcasts):
+    """What a history's parts inherit is found without shuffling ordinary players' rows again."""
+    built = tables.build_all(read_all_raw(spark, odd), HotSplit(hot_rows=40, bucket_rows=10))
+    scans = [line for line in plan_text(built["performance"]).split("\n") if "FileScan" in line and "overall_rating" in line]
+    assert len(scans) > 1
+    assert sum("In(player_api_id" not in line for line in scans) == 1
+
+
 def test_snapshot_histories_are_shuffled_once_into_the_parts_set(spark, odd, without_broadcasts):
     for query in (snapshots.rating_next_value, snapshots.rating_previous_value):
         keyed = re.findall(r"Exchange hashpartitioning\(.*", plan_text(query(spark, odd)))
